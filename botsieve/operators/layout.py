@@ -1,0 +1,22 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON is CPU-bound. A large table is read in many more splits than there are
+    cores, and is returned unchanged; a table stored as one or two row groups would
+    otherwise be parsed by one or two tasks while the other cores wait. Streams are
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    return df.repartition(cores)
