@@ -51,6 +51,20 @@ def parse_events_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.strict_events(tables.log_messages(spark, base_dir))
 
 
+def parse_events_compat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the way a lenient schema-driven reader does, for comparison with the strict parse.
+
+    unix_time is read as a timestamp (a number means epoch seconds, a string is parsed as
+    a date-time), category_id as a 32-bit integer, and anything that does not fit becomes
+    null instead of being rejected. Every non-empty message gives a row.
+    """
+    schema = "unix_time timestamp, category_id int, ip string, type string"
+    decoded = ev.drop_empty_messages(tables.log_messages(spark, base_dir))
+    parsed = decoded.select("partition", "offset",
+                            F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("e"))
+    return parsed.select("partition", "offset", "e.unix_time", "e.category_id", "e.ip", "e.type")
+
+
 def classify_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid event with a 0/1 click counter and view counter."""
     return ev.classify_events(_events(spark, base_dir)) \
