@@ -73,7 +73,8 @@ def registry_live_counts(spark: SparkSession, base_dir: str,
         "div", w_us - start_us + F.lit(step_us - 1), F.lit(step_us)) * F.lit(step_us))
     hi = F.least(end_us, start_us + F.call_function(
         "div", e_us - F.lit(1) - start_us, F.lit(step_us)) * F.lit(step_us))
-    covered = resolved.select("key", lo.alias("lo"), hi.alias("hi")) \
+    covered = resolved.where((e_us > start_us) & (w_us <= end_us)) \
+        .select("key", lo.alias("lo"), hi.alias("hi")) \
         .where(F.col("lo") <= F.col("hi")) \
         .select("key", F.explode(F.sequence("lo", "hi", F.lit(step_us))).alias("mark_us"))
     kind = (F.when(F.col("key").startswith(BOT_PREFIX), F.lit("bot"))
