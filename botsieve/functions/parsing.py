@@ -84,11 +84,14 @@ def with_event_fields(df: DataFrame, text_col: str = "text") -> DataFrame:
               .otherwise(F.coalesce(member_reason, F.lit("invalid event"))))
     staged = staged.withColumn("reason", reason)
 
+    # Once the variant types have proven the text valid, a streaming JSON read of the four
+    # members gives the same values more cheaply than casting them out of the variant.
     valid = F.col("status") == STATUS_VALID
+    schema = ", ".join(f"{n} {_SQL_TYPES[t]}" for n, t in _FIELD_TYPES.items())
+    staged = staged.withColumn("_values", F.when(valid, F.from_json(text, schema)))
     for name in EVENT_FIELDS:
-        sql_type = _SQL_TYPES[_FIELD_TYPES[name]]
-        staged = staged.withColumn(name, F.when(valid, F.variant_get(obj, f"$.{name}", sql_type)))
-    helper = ["_wrapped", "_single", "_obj"] + [f"_t_{n}" for n in EVENT_FIELDS]
+        staged = staged.withColumn(name, F.col(f"_values.{name}"))
+    helper = ["_wrapped", "_single", "_obj", "_values"] + [f"_t_{n}" for n in EVENT_FIELDS]
     return evaluate_once(staged.drop(*helper))
 
 
