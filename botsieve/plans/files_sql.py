@@ -50,8 +50,8 @@ SELECT file_name, landings, first_landed_at, count(*) AS lines,
        count(*) FILTER (WHERE status = 'empty') AS empty_lines,
        count(*) FILTER (WHERE status = 'valid') AS valid_lines,
        count(*) FILTER (WHERE status IN ('blank', 'invalid')) AS invalid_lines,
-       make_timestamp(1000000 * (min(CASE WHEN status = 'valid' THEN CAST(json_extract_string(text, '$.unix_time') AS BIGINT) END))) AS min_event_time,
-       make_timestamp(1000000 * (max(CASE WHEN status = 'valid' THEN CAST(json_extract_string(text, '$.unix_time') AS BIGINT) END))) AS max_event_time
+       (make_timestamp(1000000 * (min(CASE WHEN status = 'valid' THEN CAST(json_extract_string(text, '$.unix_time') AS BIGINT) END))) AT TIME ZONE 'UTC') AS min_event_time,
+       (make_timestamp(1000000 * (max(CASE WHEN status = 'valid' THEN CAST(json_extract_string(text, '$.unix_time') AS BIGINT) END))) AT TIME ZONE 'UTC') AS max_event_time
 FROM pl GROUP BY file_name, landings, first_landed_at
 """
 
@@ -63,11 +63,11 @@ w AS (
          list_sort(list_distinct(list(category_id))) AS categories
   FROM ev GROUP BY 1, 2
 )
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, make_timestamp(1000000 * (ws + 10)) AS window_end, event_count,
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(1000000 * (ws + 10)) AT TIME ZONE 'UTC') AS window_end, event_count,
        click_count, event_count - click_count AS view_count, categories,
        event_count > 10 OR event_count - click_count = 0
          OR coalesce(click_count // nullif(event_count - click_count, 0) > 3, false)
          OR len(categories) > 10 AS is_bot,
-       CAST(make_timestamp(1000000 * (ws - ((ws % 86400) + 86400) % 86400)) AT TIME ZONE 'UTC' AS DATE) AS event_date
+       (DATE '1970-01-01' + CAST((ws - ((ws % 86400) + 86400) % 86400) // 86400 AS INTEGER)) AS event_date
 FROM w
 """

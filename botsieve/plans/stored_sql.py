@@ -25,7 +25,7 @@ j AS (
 
 MERGE_WINDOW_STATS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM window_stats)
-SELECT ip, make_timestamp(1000000 * (epoch(window_start)::BIGINT - ((epoch(window_start)::BIGINT % 3600) + 3600) % 3600)) AS hour_start,
+SELECT ip, (make_timestamp(1000000 * (epoch(window_start)::BIGINT - ((epoch(window_start)::BIGINT % 3600) + 3600) % 3600)) AT TIME ZONE 'UTC') AS hour_start,
        CAST(sum(event_count) AS BIGINT) AS event_count,
        CAST(sum(click_count) AS BIGINT) AS click_count,
        CAST(sum(view_count) AS BIGINT) AS view_count,

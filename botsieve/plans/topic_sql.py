@@ -27,7 +27,7 @@ def event_columns(v: str) -> str:
          CAST(json_extract_string({v}, '$.category_id') AS BIGINT) AS category_id,
          json_extract_string({v}, '$.ip') AS ip,
          json_extract_string({v}, '$.type') AS "type",
-         make_timestamp(1000000 * (CAST(json_extract_string({v}, '$.unix_time') AS BIGINT))) AS event_time"""
+         (make_timestamp(1000000 * (CAST(json_extract_string({v}, '$.unix_time') AS BIGINT))) AT TIME ZONE 'UTC') AS event_time"""
 
 
 VALID_EVENTS_CTE = f"""
@@ -72,20 +72,20 @@ FROM ev GROUP BY ip
 """
 
 CATEGORY_SETS_SQL = "WITH " + VALID_EVENTS_CTE + """
-SELECT ip, CAST(make_timestamp(1000000 * (unix_time - ((unix_time % 86400) + 86400) % 86400)) AT TIME ZONE 'UTC' AS DATE) AS event_date,
+SELECT ip, (DATE '1970-01-01' + CAST((unix_time - ((unix_time % 86400) + 86400) % 86400) // 86400 AS INTEGER)) AS event_date,
        list_sort(list_distinct(list(category_id))) AS categories,
        CAST(count(DISTINCT category_id) AS BIGINT) AS category_count
 FROM ev GROUP BY 1, 2
 """
 
 CATEGORY_SETS_CAPPED_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, categories[1:11] AS categories,
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, categories[1:11] AS categories,
        CAST(len(categories[1:11]) AS BIGINT) AS category_count, len(categories) > 10 AS over_limit
 FROM ew
 """
 
 EVENT_WINDOW_STATS_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, make_timestamp(1000000 * (ws + 10)) AS window_end,
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(1000000 * (ws + 10)) AT TIME ZONE 'UTC') AS window_end,
        event_count, click_count, view_count, categories
 FROM jw
 """
@@ -117,7 +117,7 @@ FROM aw
 """
 
 DETECT_BOTS_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, event_count, click_count, view_count, category_count
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, event_count, click_count, view_count, category_count
 FROM jw WHERE r_events OR r_click_view OR r_categories
 """
 
@@ -163,7 +163,7 @@ d AS (
          count(DISTINCT category_id) AS category_count
   FROM ev GROUP BY 1, 2
 )
-SELECT ip, make_timestamp(1000000 * (ds)) AS day_start, event_count, click_count,
+SELECT ip, (make_timestamp(1000000 * (ds)) AT TIME ZONE 'UTC') AS day_start, event_count, click_count,
        event_count - click_count AS view_count, category_count,
        event_count > 5 OR event_count - click_count = 0
          OR coalesce(click_count // nullif(event_count - click_count, 0) > 1, false)
@@ -174,13 +174,13 @@ FROM d
 BOT_WINDOWS_PER_IP_SQL = "WITH " + EVENT_WINDOWS_CTE + """,
 j AS (SELECT *, r_events OR r_click_view OR r_categories AS is_bot FROM jw)
 SELECT ip, count(*) AS windows, count(*) FILTER (WHERE is_bot) AS bot_windows,
-       make_timestamp(1000000 * (min(ws) FILTER (WHERE is_bot))) AS first_bot_window,
-       make_timestamp(1000000 * (max(ws) FILTER (WHERE is_bot))) AS last_bot_window
+       (make_timestamp(1000000 * (min(ws) FILTER (WHERE is_bot))) AT TIME ZONE 'UTC') AS first_bot_window,
+       (make_timestamp(1000000 * (max(ws) FILTER (WHERE is_bot))) AT TIME ZONE 'UTC') AS last_bot_window
 FROM j GROUP BY ip HAVING count(*) FILTER (WHERE is_bot) > 0
 """
 
 RULE_HIT_SUMMARY_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT make_timestamp(1000000 * (ws - ((ws % 3600) + 3600) % 3600)) AS hour_start, count(*) AS windows,
+SELECT (make_timestamp(1000000 * (ws - ((ws % 3600) + 3600) % 3600)) AT TIME ZONE 'UTC') AS hour_start, count(*) AS windows,
        count(*) FILTER (WHERE r_events OR r_click_view OR r_categories) AS bot_windows,
        count(*) FILTER (WHERE r_events) AS event_rule,
        count(*) FILTER (WHERE r_click_view) AS click_view_rule,
@@ -209,30 +209,30 @@ WHERE coalesce(e2.bot, false) <> coalesce(a2.bot, false)
 """
 
 STATISTICS_REGISTRY_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT 'stat_' || ip AS key, make_timestamp(1000000 * (ws)) AS window_start,
+SELECT 'stat_' || ip AS key, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start,
        printf('ip: %s, event rate: %d, clickRate: %d, viewRate: %d, categories: %d',
               ip, event_count, click_count, view_count, category_count) AS value,
-       make_timestamp(1000000 * (ws + 20)) AS written_at, make_timestamp(1000000 * (ws + 620)) AS expires_at
+       (make_timestamp(1000000 * (ws + 20)) AT TIME ZONE 'UTC') AS written_at, (make_timestamp(1000000 * (ws + 620)) AT TIME ZONE 'UTC') AS expires_at
 FROM jw
 """
 
 BOT_REGISTRY_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT 'bot_' || ip AS key, make_timestamp(1000000 * (ws)) AS window_start,
+SELECT 'bot_' || ip AS key, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start,
        printf('ip: %s, event rate: %d, clickRate: %d, viewRate: %d, categories: %d',
               ip, event_count, click_count, view_count, category_count) AS value,
-       make_timestamp(1000000 * (ws + 20)) AS written_at, make_timestamp(1000000 * (ws + 620)) AS expires_at
+       (make_timestamp(1000000 * (ws + 20)) AT TIME ZONE 'UTC') AS written_at, (make_timestamp(1000000 * (ws + 620)) AT TIME ZONE 'UTC') AS expires_at
 FROM jw WHERE r_events OR r_click_view OR r_categories
 """
 
 # Emitted windows: those ending at or before the greatest event time minus 10 s.
 EMITTED_WINDOWS_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, make_timestamp(1000000 * (ws + 10)) AS window_end,
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(1000000 * (ws + 10)) AT TIME ZONE 'UTC') AS window_end,
        event_count, click_count, view_count, categories
 FROM jw WHERE ws + 10 <= (SELECT max(unix_time) FROM ev) - 10
 """
 
 EVENT_TIME_BOT_WINDOWS_SQL = "WITH " + EVENT_WINDOWS_CTE + """
-SELECT ip, make_timestamp(1000000 * (ws)) AS window_start, make_timestamp(1000000 * (ws + 10)) AS window_end,
+SELECT ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(1000000 * (ws + 10)) AT TIME ZONE 'UTC') AS window_end,
        event_count, click_count, view_count, categories,
        r_events OR r_click_view OR r_categories AS is_bot
 FROM jw WHERE ws + 10 <= (SELECT max(unix_time) FROM ev) - 10
@@ -245,11 +245,11 @@ emitted AS (
          r_events OR r_click_view OR r_categories AS is_bot
   FROM jw WHERE ws + 10 <= (SELECT max(unix_time) FROM ev) - 10
 )
-SELECT 'statistics' AS sink, 'stat_' || ip AS key, make_timestamp(1000000 * (ws)) AS window_start, value,
-       make_timestamp(1000000 * (ws + 20)) AS written_at, make_timestamp(1000000 * (ws + 620)) AS expires_at FROM emitted
+SELECT 'statistics' AS sink, 'stat_' || ip AS key, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, value,
+       (make_timestamp(1000000 * (ws + 20)) AT TIME ZONE 'UTC') AS written_at, (make_timestamp(1000000 * (ws + 620)) AT TIME ZONE 'UTC') AS expires_at FROM emitted
 UNION ALL
-SELECT 'bots' AS sink, 'bot_' || ip AS key, make_timestamp(1000000 * (ws)) AS window_start, value,
-       make_timestamp(1000000 * (ws + 20)) AS written_at, make_timestamp(1000000 * (ws + 620)) AS expires_at
+SELECT 'bots' AS sink, 'bot_' || ip AS key, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, value,
+       (make_timestamp(1000000 * (ws + 20)) AT TIME ZONE 'UTC') AS written_at, (make_timestamp(1000000 * (ws + 620)) AT TIME ZONE 'UTC') AS expires_at
 FROM emitted WHERE is_bot
 """
 
@@ -289,7 +289,7 @@ f AS (
                 THEN 'categories' END], lambda x: x IS NOT NULL) AS rules_fired
   FROM w JOIN detector_profiles p ON p.window_s = w.window_s
 )
-SELECT profile, ip, make_timestamp(1000000 * (ws)) AS window_start, make_timestamp(1000000 * (ws + window_s)) AS window_end,
+SELECT profile, ip, (make_timestamp(1000000 * (ws)) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(1000000 * (ws + window_s)) AT TIME ZONE 'UTC') AS window_end,
        event_count, click_count, view_count, category_count, rules_fired
 FROM f WHERE len(rules_fired) > 0
 """
@@ -301,7 +301,7 @@ wm AS (
              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS mark_us
   FROM ev
 )
-SELECT make_timestamp(1000000 * (unix_time - ((unix_time % 10) + 10) % 10)) AS window_start, count(*) AS events,
+SELECT (make_timestamp(1000000 * (unix_time - ((unix_time % 10) + 10) % 10)) AT TIME ZONE 'UTC') AS window_start, count(*) AS events,
        count(*) FILTER (WHERE et_us < mark_us) AS late_events,
        max((mark_us - et_us) / 1000000.0) FILTER (WHERE et_us < mark_us) AS max_lateness_s
 FROM wm GROUP BY 1 HAVING count(*) FILTER (WHERE et_us < mark_us) > 0
