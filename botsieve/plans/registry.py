@@ -92,6 +92,37 @@ def registry_live_counts(spark: SparkSession, base_dir: str,
                         for c in ("live_bot_keys", "live_stat_keys", "live_other_keys")])
 
 
+def registry_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a key-value store should hold at the latest write: keys and set members.
+
+    One row per live first-wins key (kind 'key') and per member of each live set (kind
+    'set'), with the time to live left at that instant, in whole seconds rounded up. These
+    are the rows ``sinks.registry_store`` writes, one client per partition.
+    """
+    writes = tables.registry_writes(spark, base_dir)
+    set_log = tables.set_writes(spark, base_dir)
+    key_as_of = writes.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    set_as_of = set_log.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    schema = "kind string, name string, member string, ttl_s bigint"
+    out = spark.createDataFrame([], schema)
+
+    def left_s(as_of_us: int):
+        remaining = F.unix_micros("expires_at") - F.lit(as_of_us)
+        return F.call_function("div", remaining + F.lit(999_999), F.lit(1_000_000))
+
+    if key_as_of is not None:
+        live = reg.live_at(reg.resolve_first_wins(writes), F.timestamp_micros(F.lit(key_as_of)))
+        out = out.unionByName(live.select(F.lit("key").alias("kind"), F.col("key").alias("name"),
+                                          F.col("value").alias("member"),
+                                          left_s(key_as_of).alias("ttl_s")))
+    if set_as_of is not None:
+        members = sets.live_members(set_log, F.timestamp_micros(F.lit(set_as_of)))
+        out = out.unionByName(members.select(F.lit("set").alias("kind"),
+                                             F.col("set_name").alias("name"), "member",
+                                             left_s(set_as_of).alias("ttl_s")))
+    return out
+
+
 def set_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members of each named set's live life at the latest write in the log."""
     writes = tables.set_writes(spark, base_dir)

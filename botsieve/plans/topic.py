@@ -91,6 +91,18 @@ def message_quality_by_partition(spark: SparkSession, base_dir: str) -> DataFram
         F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
 
 
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reject reason and UTC hour of arrival: quarantined messages and partitions hit.
+
+    Shows which producers' dirt dominates and when it started, to route fixes upstream.
+    """
+    rejected = ev.rejected_messages(tables.log_messages(spark, base_dir))
+    return rejected.groupBy("reason", win.epoch_bucket("arrival_ts", 3600).alias("hour_start")) \
+        .agg(F.count(F.lit(1)).alias("messages"),
+             F.countDistinct("partition").alias("partitions"),
+             F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+
+
 # ---------------------------------------------------------------- counters and sets
 
 def ip_counters(spark: SparkSession, base_dir: str) -> DataFrame:
