@@ -35,24 +35,31 @@ def build_session(master: str | None = None, app_name: str = "botsieve",
     return builder.getOrCreate()
 
 
+_PRIVATE_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the session's ``spark.checkpoint.dir``. Only a local-mode session without
     that setting gets a fresh private folder; a cluster must name a shared one.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        try:
+            path = spark.conf.get(CHECKPOINT_CONF, None)
+        except Exception:
+            path = None
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _PRIVATE_DIRS.get(sc.applicationId)
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="botsieve-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        _PRIVATE_DIRS[sc.applicationId] = path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
