@@ -17,10 +17,15 @@ EVENT_COLUMNS = ["partition", "offset", "arrival_ts", "unix_time", "category_id"
                  "event_time"]
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Topic records with ``value`` decoded from UTF-8 bytes to text (nothing dropped)."""
-    return messages.select("partition", "offset", "arrival_ts",
-                           decode_utf8("value").alias("value"))
+POSITION_COLUMNS = ("partition", "offset", "arrival_ts")
+
+
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
+    """Topic records with ``value`` decoded from UTF-8 bytes to text (nothing dropped).
+
+    ``keep`` names the record columns carried along; the scan reads only those.
+    """
+    return messages.select(*keep, decode_utf8("value").alias("value"))
 
 
 def drop_empty_messages(messages: DataFrame) -> DataFrame:
@@ -29,17 +34,22 @@ def drop_empty_messages(messages: DataFrame) -> DataFrame:
     return decoded.where(~is_empty("value"))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
     """Every topic record with its parse status, reject reason and typed members."""
-    decoded = spread_for_cores(decode_messages(messages))
+    decoded = spread_for_cores(decode_messages(messages, keep))
     parsed = parsing.with_event_fields(decoded, text_col="value")
     return parsed.withColumn("event_time", parsing.event_time("unix_time"))
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """Typed log events of the valid messages, with partition, offset and arrival time."""
-    parsed = parse_messages(messages)
-    return parsed.where(F.col("status") == parsing.STATUS_VALID).select(*EVENT_COLUMNS)
+def valid_events(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
+    """Typed log events of the valid messages, with the record columns in ``keep``.
+
+    Parsing is a barrier to column pruning, so callers that need fewer record columns
+    name them here and the scan reads only those.
+    """
+    parsed = parse_messages(messages, keep)
+    cols = [c for c in EVENT_COLUMNS if c in keep or c not in POSITION_COLUMNS]
+    return parsed.where(F.col("status") == parsing.STATUS_VALID).select(*cols)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -14,12 +14,19 @@ from botsieve.functions import rules
 from botsieve.functions.text import bot_key, stat_key, summary_line
 from botsieve.operators import events as ev
 from botsieve.operators import windows as win
+from botsieve.session import shared_dir
 from botsieve.settings import DAILY, DEFAULT, STAT_PREFIX, DetectorSettings
 from botsieve.sources import tables
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.valid_events(tables.log_messages(spark, base_dir))
+def _events(spark: SparkSession, base_dir: str,
+            keep: tuple[str, ...] = ev.POSITION_COLUMNS) -> DataFrame:
+    return ev.valid_events(tables.log_messages(spark, base_dir), keep)
+
+
+# Record columns carried by reports that need none, or only the arrival time.
+NO_POSITION: tuple[str, ...] = ()
+ARRIVAL_ONLY = ("arrival_ts",)
 
 
 # ---------------------------------------------------------------- parsing stages
@@ -107,14 +114,15 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ip_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address over the whole topic: events, clicks and views."""
-    agg = _events(spark, base_dir).groupBy("ip").agg(
+    agg = _events(spark, base_dir, NO_POSITION).groupBy("ip").agg(
         F.count(F.lit(1)).alias("event_count"), F.sum(ev.is_click()).alias("click_count"))
     return agg.withColumn("view_count", F.col("event_count") - F.col("click_count"))
 
 
 def category_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address and UTC day of event time: the sorted distinct categories."""
-    events = _events(spark, base_dir).withColumn("event_date", win.utc_date("event_time"))
+    events = _events(spark, base_dir, NO_POSITION) \
+        .withColumn("event_date", win.utc_date("event_time"))
     agg = events.groupBy("ip", "event_date").agg(
         F.sort_array(F.collect_set("category_id")).alias("categories"))
     return agg.withColumn("category_count", F.size("categories").cast("bigint"))
@@ -124,7 +132,8 @@ def category_sets_capped(spark: SparkSession, base_dir: str,
                          settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Per address and event window: the limit + 1 smallest distinct categories."""
     cap = settings.category_limit + 1
-    stats = win.window_stats(_events(spark, base_dir), "event_time", settings.window_s, cap=cap)
+    stats = win.window_stats(_events(spark, base_dir, NO_POSITION), "event_time",
+                             settings.window_s, cap=cap)
     return stats.select(
         "ip", "window_start", "categories",
         F.size("categories").cast("bigint").alias("category_count"),
@@ -134,13 +143,13 @@ def category_sets_capped(spark: SparkSession, base_dir: str,
 def event_window_stats(spark: SparkSession, base_dir: str,
                        settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Per address and event-time window, over the whole topic with no watermark."""
-    return win.window_stats(_events(spark, base_dir), "event_time", settings.window_s)
+    return win.window_stats(_events(spark, base_dir, NO_POSITION), "event_time", settings.window_s)
 
 
 def arrival_window_stats(spark: SparkSession, base_dir: str,
                          settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Per address and arrival-time window; event time plays no part."""
-    return win.window_stats(_events(spark, base_dir), "arrival_ts", settings.window_s)
+    return win.window_stats(_events(spark, base_dir, ARRIVAL_ONLY), "arrival_ts", settings.window_s)
 
 
 def _counted_windows(events: DataFrame, time_col: str, window_s: int) -> DataFrame:
@@ -162,7 +171,8 @@ def _counted_windows(events: DataFrame, time_col: str, window_s: int) -> DataFra
 def judged_windows(spark: SparkSession, base_dir: str,
                    settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Event-time windows with counters, category count, each rule's flag and is_bot."""
-    stats = _counted_windows(_events(spark, base_dir), "event_time", settings.window_s)
+    stats = _counted_windows(_events(spark, base_dir, NO_POSITION), "event_time",
+                             settings.window_s)
     rc = rules.rule_columns(settings)
     return (stats.withColumn("event_rule", rc["events"])
             .withColumn("click_view_rule", rc["click_view"])
@@ -180,7 +190,8 @@ def detect_bots(spark: SparkSession, base_dir: str,
 def daily_bot_verdicts(spark: SparkSession, base_dir: str,
                        settings: DetectorSettings = DAILY) -> DataFrame:
     """Per address and UTC day: counters and a verdict under the daily limits."""
-    stats = _counted_windows(_events(spark, base_dir), "event_time", settings.window_s)
+    stats = _counted_windows(_events(spark, base_dir, NO_POSITION), "event_time",
+                             settings.window_s)
     return stats.select("ip", F.col("window_start").alias("day_start"), "event_count",
                         "click_count", "view_count", "category_count",
                         rules.is_bot(settings).alias("is_bot"))
@@ -218,7 +229,8 @@ def arrival_time_verdicts(spark: SparkSession, base_dir: str,
                           settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Arrival-time windows with capped categories and the verdict the capped set gives."""
     cap = settings.category_limit + 1
-    stats = win.window_stats(_events(spark, base_dir), "arrival_ts", settings.window_s, cap=cap)
+    stats = win.window_stats(_events(spark, base_dir, ARRIVAL_ONLY), "arrival_ts",
+                             settings.window_s, cap=cap)
     judged = win.with_verdict(stats, settings)
     return judged.select("ip", "window_start", "event_count", "click_count", "view_count",
                          "categories", "is_bot")
@@ -232,7 +244,7 @@ def clock_verdict_diff(spark: SparkSession, base_dir: str,
     tagged, and a single aggregate per (clock, ip, window) feeds a second one per
     (ip, window) that lines the clocks up, so no join is needed.
     """
-    events = _events(spark, base_dir)
+    events = _events(spark, base_dir, ARRIVAL_ONLY)
     both = events.select(
         "ip", "category_id", "type",
         F.explode(F.array(
@@ -272,7 +284,8 @@ def _registry_writes(stats: DataFrame, key_prefix: str, ttl_s: int, delay_s: int
 def statistics_registry(spark: SparkSession, base_dir: str,
                         settings: DetectorSettings = DEFAULT) -> DataFrame:
     """One keyed statistics write per event-time window, written one watermark after it ends."""
-    stats = _counted_windows(_events(spark, base_dir), "event_time", settings.window_s)
+    stats = _counted_windows(_events(spark, base_dir, NO_POSITION), "event_time",
+                             settings.window_s)
     return _registry_writes(stats, STAT_PREFIX, settings.stat_ttl_s, settings.watermark_s)
 
 
@@ -300,7 +313,7 @@ def custom_rules(spark: SparkSession, base_dir: str, max_profiles: int = 10_000)
     lengths = sorted({int(r[0]) for r in profiles.select("window_s").distinct().collect()})
     if not lengths:
         return spark.createDataFrame([], _CUSTOM_RULES_SCHEMA)
-    events = _events(spark, base_dir).select(
+    events = _events(spark, base_dir, NO_POSITION).select(
         "ip", "category_id", "type", "event_time",
         F.explode(F.array(*[F.lit(n).cast("bigint") for n in lengths])).alias("window_s"))
     micros = F.unix_micros("event_time")
@@ -345,7 +358,11 @@ def stream_late_data(spark: SparkSession, base_dir: str, watermark_s: int = 10,
     it, and a prefix maximum over the (small) table of per-bucket maxima gives what came
     before the bucket.
     """
-    events = _events(spark, base_dir).select("event_time", "arrival_ts")
+    # Both the per-bucket maxima and the per-row scan read these two columns; they are
+    # checkpointed once so the topic is scanned and parsed once.
+    shared_dir(spark)
+    events = _events(spark, base_dir, ARRIVAL_ONLY).select("event_time", "arrival_ts") \
+        .checkpoint(eager=True)
     arr_us = F.unix_micros("arrival_ts")
     bucket_us = int(bucket_s) * 1_000_000
     events = events.withColumn("arr_us", arr_us) \
@@ -376,7 +393,7 @@ def arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable sketch per task, so a busy partition is
     combined map-side; its rank error is at most 1/accuracy of the row count.
     """
-    events = _events(spark, base_dir)
+    events = _events(spark, base_dir, ("partition", "arrival_ts"))
     delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     qs = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     agg = events.groupBy("partition").agg(
@@ -390,7 +407,7 @@ def window_load_quantiles(spark: SparkSession, base_dir: str,
                           settings: DetectorSettings = DEFAULT, accuracy: int = 10_000) -> DataFrame:
     """Distribution of events per (ip, event window): exact count and max, approximate quantiles."""
     w = F.window("event_time", f"{int(settings.window_s)} seconds")
-    loads = _events(spark, base_dir).groupBy("ip", w).agg(F.count(F.lit(1)).alias("n"))
+    loads = _events(spark, base_dir, NO_POSITION).groupBy("ip", w).agg(F.count(F.lit(1)).alias("n"))
     qs = F.percentile_approx(F.col("n").cast("double"), [0.5, 0.9, 0.99, 0.999], accuracy)
     agg = loads.agg(F.count(F.lit(1)).alias("windows"), qs.alias("q"),
                     F.max("n").alias("max_events"))
@@ -400,7 +417,8 @@ def window_load_quantiles(spark: SparkSession, base_dir: str,
 
 def approx_category_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per address and UTC day: exact events and a HyperLogLog++ count of categories."""
-    events = _events(spark, base_dir).withColumn("event_date", win.utc_date("event_time"))
+    events = _events(spark, base_dir, NO_POSITION) \
+        .withColumn("event_date", win.utc_date("event_time"))
     return events.groupBy("ip", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("category_id", rsd).cast("double").alias("approx_categories"))
@@ -408,7 +426,8 @@ def approx_category_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01
 
 def approx_active_ips(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC hour of event time: exact events and a HyperLogLog++ count of addresses."""
-    events = _events(spark, base_dir).withColumn("hour_start", win.epoch_bucket("event_time", 3600))
+    events = _events(spark, base_dir, NO_POSITION) \
+        .withColumn("hour_start", win.epoch_bucket("event_time", 3600))
     return events.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("ip", rsd).cast("double").alias("approx_ips"))
