@@ -57,15 +57,28 @@ def any_rule(rules: list[Column]) -> Column:
     return reduce(or_, rules, F.lit(False))
 
 
-def is_bot(settings: DetectorSettings = DEFAULT, **cols) -> Column:
+def _extra(extra: dict[str, Column | str] | None) -> dict[str, Column]:
+    """Caller-supplied rules: name to a boolean Column or SQL text over the window columns."""
+    return {name: (F.expr(rule) if isinstance(rule, str) else rule)
+            for name, rule in (extra or {}).items()}
+
+
+def is_bot(settings: DetectorSettings = DEFAULT, extra: dict[str, Column | str] | None = None,
+           **cols) -> Column:
+    """True when an enabled rule, or any caller-supplied rule, fires."""
     rc = rule_columns(settings, **cols)
-    return any_rule([rc[name] for name in ALL_RULES if name in settings.rules])
+    chosen = [rc[name] for name in ALL_RULES if name in settings.rules]
+    return any_rule(chosen + [F.coalesce(c, F.lit(False)) for c in _extra(extra).values()])
 
 
-def rules_fired(settings: DetectorSettings = DEFAULT, **cols) -> Column:
-    """Names of the enabled rules that fire, in the order events, click_view, categories."""
+def rules_fired(settings: DetectorSettings = DEFAULT,
+                extra: dict[str, Column | str] | None = None, **cols) -> Column:
+    """Names of the rules that fire: enabled built-in rules in the order events,
+    click_view, categories, then caller-supplied rules in the order given."""
     rc = rule_columns(settings, **cols)
-    names = [F.when(rc[name], F.lit(name)) for name in ALL_RULES if name in settings.rules]
-    if not names:
+    named = [(name, rc[name]) for name in ALL_RULES if name in settings.rules]
+    named += list(_extra(extra).items())
+    if not named:
         return F.array().cast("array<string>")
-    return F.filter(F.array(*names), lambda x: x.isNotNull())
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in named]),
+                    lambda x: x.isNotNull())

@@ -71,6 +71,21 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def longest_chain(writes: DataFrame) -> int:
+    """An upper bound on the number of accepted writes of any key.
+
+    A key accepts at most one write per write, and, when every TTL is positive, at most
+    one per smallest TTL of its time span (accepted entries never overlap).
+    """
+    span_s = (F.max(F.unix_micros("written_at")) - F.min(F.unix_micros("written_at"))) / 1e6
+    per_key = writes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), span_s.alias("span"),
+                                        F.min("ttl_s").alias("ttl"))
+    bound = F.when(F.col("ttl") > 0,
+                   F.least(F.col("n"), F.floor(F.col("span") / F.col("ttl")) + 1)) \
+        .otherwise(F.col("n"))
+    return int(per_key.agg(F.max(bound)).first()[0] or 0)
+
+
 def first_wins_accepted(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """(write_id) of every accepted write under set-if-absent with per-write TTL."""
     shared_dir(writes.sparkSession)
@@ -78,9 +93,7 @@ def first_wins_accepted(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     firsts = writes.groupBy("key").agg(
         F.min(F.struct("written_at", "write_id")).alias("f")).select(
         F.col("f.write_id").alias("write_id"))
-    # The chain of a key is at most as long as its number of writes.
-    longest = writes.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(longest + 1)))
+    rounds = max(1, math.ceil(math.log2(longest_chain(writes) + 1)))
     jumps = [nxt.select("write_id", F.col("next_id").alias("to"))]
     for _ in range(rounds - 1):
         j = jumps[-1]

@@ -45,14 +45,19 @@ def window_stats(events: DataFrame, time_col: str = "event_time", window_s: int
 
 
 def with_verdict(stats: DataFrame, settings: DetectorSettings = DEFAULT,
-                 category_count: str | Column | None = None) -> DataFrame:
-    """Add category_count (if missing) and is_bot under the settings' rules."""
+                 category_count: str | Column | None = None,
+                 extra_rules: dict[str, Column | str] | None = None) -> DataFrame:
+    """Add category_count (if missing) and is_bot under the settings' rules.
+
+    ``extra_rules`` adds caller-supplied rules (name to a boolean Column or SQL text over
+    the window columns); a window is a bot when any enabled or extra rule fires.
+    """
     out = stats
     if category_count is None and "category_count" not in stats.columns:
         out = out.withColumn("category_count", F.size("categories").cast("bigint"))
     elif category_count is not None:
         out = out.withColumn("category_count", category_count)
-    return out.withColumn("is_bot", rules.is_bot(settings))
+    return out.withColumn("is_bot", rules.is_bot(settings, extra_rules))
 
 
 def epoch_bucket(time_col: str | Column, bucket_s: int) -> Column:

@@ -113,3 +113,16 @@ def test_small_windows_merge_into_the_large_one(spark, data_root):
                 "view_count", "categories")
     assert hourly_from_small.exceptAll(hourly).count() == 0
     assert hourly.exceptAll(hourly_from_small).count() == 0
+
+
+def test_caller_supplied_rules(spark):
+    rows = [(T0, 1000, "a", "click")] * 2 + [(T0, 1000, "a", "view")] * 2 + [(T0, 1001, "b", "view")]
+    stats = win.window_stats(_events(spark, rows), "event_time", 10)
+    settings = DEFAULT.with_(rules=())
+    extra = {"many_clicks": "click_count >= 2", "busy": F.col("event_count") > 3}
+    judged = win.with_verdict(stats, settings, extra_rules=extra)
+    fired = judged.select("ip", "is_bot", rules.rules_fired(settings, extra).alias("fired"))
+    got = {r["ip"]: (r["is_bot"], list(r["fired"])) for r in fired.collect()}
+    assert got == {"a": (True, ["many_clicks", "busy"]), "b": (False, [])}
+    # With no rule enabled and none supplied, nothing is a bot.
+    assert win.with_verdict(stats, settings).where("is_bot").count() == 0

@@ -84,3 +84,26 @@ def test_stream_and_batch_agree_on_closed_windows(spark, data_root):
 def test_stored_records_stream_reads_a_single_file(spark, data_root):
     s = stored_records_stream(spark, f"{data_root}/sf0.001/log_messages.parquet")
     assert s.isStreaming and s.columns[:3] == ["topic", "partition", "offset"]
+
+
+def test_monitor_prints_untruncated(spark, capfd):
+    long_ip = "10.0.0." + "1" * 40
+    rows = [(long_ip, datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
+             1, 1, 0, [1], True)]
+    det.FanOut(tempfile.mkdtemp(prefix="monitor-"), monitor=True)(
+        spark.createDataFrame(rows, WINDOWS_SCHEMA), 0)
+    assert long_ip in capfd.readouterr().out
+
+
+def test_processing_time_trigger(spark, data_root):
+    root = tempfile.mkdtemp(prefix="cadence-")
+    src = stored_records_stream(spark, f"{data_root}/sf0.001/log_messages.parquet")
+    qs = det.start_event_time_detector(src, f"{root}/out", f"{root}/ck", DEFAULT,
+                                       trigger={"processingTime": "1 second"})
+    try:
+        for q in qs:
+            q.processAllAvailable()
+    finally:
+        for q in qs:
+            q.stop()
+    assert spark.read.parquet(f"{root}/out/quarantine").count() > 0
