@@ -64,7 +64,7 @@ def file_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("landed_at").alias("first_landed_at"))
     first = all_lines.join(landings, "file_name") \
         .where(F.col("landed_at") == F.col("first_landed_at")) \
-        .dropDuplicates(["file_name", "line_no", "landed_at"])
+        .distinct()
     parsed = _parsed_lines(first)
     status = F.col("status")
     valid_time = F.when(status == parsing.STATUS_VALID, F.col("event_time"))

@@ -121,3 +121,17 @@ def test_every_message_lands_in_exactly_one_outcome(spark, data_root):
     every = valid.unionAll(rejected).unionAll(empty)
     assert every.count() == msgs.count()
     assert every.distinct().count() == msgs.select("partition", "offset").distinct().count()
+
+
+def test_lenient_compat_parse(spark, data_root):
+    from botsieve.plans import topic
+    base = f"{data_root}/sf0.001"
+    compat = topic.parse_events_compat(spark, base)
+    assert [f.dataType.simpleString() for f in compat.schema.fields][2:4] == ["timestamp", "int"]
+    from botsieve.sources import tables
+    assert compat.count() == ev.drop_empty_messages(tables.log_messages(spark, base)).count()
+    # Every strictly valid event with a 32-bit category reads the same way leniently.
+    strict = topic.parse_events(spark, base).where(F.abs("category_id") < 2 ** 31) \
+        .select("partition", "offset", F.col("event_time").alias("unix_time"),
+                F.col("category_id").cast("int").alias("category_id"), "ip", "type")
+    assert strict.exceptAll(compat).count() == 0

@@ -72,3 +72,19 @@ def test_daily_verdicts_parse_once_per_message(spark, data_root):
     df = topic.daily_bot_verdicts(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1 and plan.count("from_json") == 1
+
+
+def test_quarantine_summary_counts_every_reject(spark, data_root):
+    from botsieve.operators import events as ev
+    from botsieve.sources import tables
+    base = f"{data_root}/odd"
+    summary = topic.quarantine_summary(spark, base)
+    total = summary.agg(F.sum("messages")).first()[0]
+    assert total == ev.rejected_messages(tables.log_messages(spark, base)).count()
+    assert summary.where(F.col("reason").isNull()).count() == 0
+
+
+def test_audit_plan_has_no_sort_aggregate(spark, data_root):
+    from botsieve.plans import files
+    df = files.file_ingest_audit(spark, f"{data_root}/sf0.001")
+    assert "SortAggregate" not in _plan(df)
