@@ -47,8 +47,8 @@ def carry(df: DataFrame, keys: list[str], bucket: str, order: list[str], value:
         pick(F.when(has, F.col(value)), F.when(has, pos)).alias("_bucket_last"))
     across = Window.partitionBy(*keys).orderBy(o(bucket)) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, bucket,
-                                F.last("_bucket_last", ignorenulls=True).over(across).alias("_before"))
+    before = F.last("_bucket_last", ignorenulls=True).over(across)
+    carried = per_bucket.select(*keys, bucket, before.alias("_before"))
     joined = with_inside.join(carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.coalesce(F.col("_inside"), F.col("_before"))) \
         .drop("_inside", "_before")

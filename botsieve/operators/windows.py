@@ -73,4 +73,5 @@ def utc_date(time_col: str | Column) -> Column:
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     micros = F.unix_micros(t)
     day = F.lit(86_400_000_000)
-    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
+    days = F.call_function("div", micros - F.pmod(micros, day), day)
+    return F.date_from_unix_date(days.cast("int"))

@@ -111,8 +111,7 @@ def apply_registry_writes(spark: SparkSession, writes: DataFrame, state_dir: str
     live.write.mode("overwrite").parquet(f"{state_dir}/state/version={new_version}")
     progress = spark.createDataFrame(
         [(new_version, int(top["t"]), int(top["id"]))],
-        T.StructType([T.StructField("version", T.LongType()), T.StructField("mark_us", T.LongType()),
-                      T.StructField("mark_id", T.LongType())]))
+        T.StructType([T.StructField(n, T.LongType()) for n in ("version", "mark_us", "mark_id")]))
     progress.write.mode("append").parquet(f"{state_dir}/progress")
     return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/state/version={new_version}")
 

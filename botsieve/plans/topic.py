@@ -84,7 +84,7 @@ def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_quality_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per topic partition: empty, blank, invalid and valid counts with offset and arrival ranges."""
+    """Per topic partition: empty, blank, invalid and valid counts, offset and arrival ranges."""
     parsed = ev.parse_messages(tables.log_messages(spark, base_dir))
 
     def count_status(name: str):
@@ -263,8 +263,10 @@ def clock_verdict_diff(spark: SparkSession, base_dir: str,
         return F.max(F.when(F.col("clock") == clock, F.col(c)))
 
     lined = per_clock.groupBy("ip", "window_start").agg(
-        F.coalesce(pick("event", "event_count"), F.lit(0).cast("bigint")).alias("events_by_event_time"),
-        F.coalesce(pick("arrival", "event_count"), F.lit(0).cast("bigint")).alias("events_by_arrival"),
+        F.coalesce(pick("event", "event_count"), F.lit(0).cast("bigint"))
+        .alias("events_by_event_time"),
+        F.coalesce(pick("arrival", "event_count"), F.lit(0).cast("bigint"))
+        .alias("events_by_arrival"),
         F.coalesce(pick("event", "is_bot"), F.lit(False)).alias("bot_by_event_time"),
         F.coalesce(pick("arrival", "is_bot"), F.lit(False)).alias("bot_by_arrival"))
     return lined.where(F.col("bot_by_event_time") != F.col("bot_by_arrival"))
@@ -371,7 +373,8 @@ def stream_late_data(spark: SparkSession, base_dir: str, watermark_s: int = 10,
     # One row per arrival bucket: small enough for a single ordered window.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-    inside = Window.partitionBy("bucket").orderBy("arr_us").rangeBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("bucket").orderBy("arr_us") \
+        .rangeBetween(Window.unboundedPreceding, -1)
     events = events.withColumn("inside_max", F.max("event_time").over(inside))
     joined = events.join(prefix, "bucket", "left")
     seen = F.greatest(F.col("inside_max"), F.col("before_bucket"))
@@ -387,7 +390,8 @@ def stream_late_data(spark: SparkSession, base_dir: str, watermark_s: int = 10,
         F.col("window.start").alias("window_start"), "events", "late_events", "max_lateness_s")
 
 
-def arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+def arrival_delay_quantiles(spark: SparkSession, base_dir: str,
+                            accuracy: int = 10_000) -> DataFrame:
     """Per topic partition: approximate quantiles of arrival delay behind event time.
 
     ``percentile_approx`` keeps a mergeable sketch per task, so a busy partition is
@@ -404,7 +408,8 @@ def arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 
 
 def window_load_quantiles(spark: SparkSession, base_dir: str,
-                          settings: DetectorSettings = DEFAULT, accuracy: int = 10_000) -> DataFrame:
+                          settings: DetectorSettings = DEFAULT,
+                          accuracy: int = 10_000) -> DataFrame:
     """Distribution of events per (ip, event window): exact count and max, approximate quantiles."""
     w = F.window("event_time", f"{int(settings.window_s)} seconds")
     loads = _events(spark, base_dir, NO_POSITION).groupBy("ip", w).agg(F.count(F.lit(1)).alias("n"))
