@@ -34,9 +34,16 @@ def drop_empty_messages(messages: DataFrame) -> DataFrame:
     return decoded.where(~is_empty("value"))
 
 
-def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
-    """Every topic record with its parse status, reject reason and typed members."""
-    decoded = spread_for_cores(decode_messages(messages, keep))
+def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS,
+                   spread: int | None = None) -> DataFrame:
+    """Every topic record with its parse status, reject reason and typed members.
+
+    ``spread`` repartitions the decoded records over that many tasks before parsing; use
+    it for streams whose source has few partitions (a one-partition topic, say). Batch
+    inputs are spread automatically when they arrive in fewer splits than cores.
+    """
+    decoded = decode_messages(messages, keep)
+    decoded = decoded.repartition(spread) if spread else spread_for_cores(decoded)
     parsed = parsing.with_event_fields(decoded, text_col="value")
     return parsed.withColumn("event_time", parsing.event_time("unix_time"))
 
