@@ -92,6 +92,24 @@ def registry_live_counts(spark: SparkSession, base_dir: str,
                         for c in ("live_bot_keys", "live_stat_keys", "live_other_keys")])
 
 
+def registry_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key prefix and UTC hour of writing: set-if-absent writes accepted and rejected.
+
+    The prefix is 'bot_', 'stat_' or 'other' (case-sensitive). A high share of rejected
+    writes means detectors keep re-reporting addresses whose entries are still live.
+    """
+    resolved = reg.resolve_first_wins(tables.registry_writes(spark, base_dir))
+    prefix = (F.when(F.col("key").startswith(BOT_PREFIX), F.lit(BOT_PREFIX))
+              .when(F.col("key").startswith(STAT_PREFIX), F.lit(STAT_PREFIX))
+              .otherwise(F.lit("other")))
+    hour = F.timestamp_micros(F.unix_micros("written_at")
+                              - F.pmod(F.unix_micros("written_at"), F.lit(3_600_000_000)))
+    return resolved.groupBy(prefix.alias("prefix"), hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
+        F.count(F.when(~F.col("accepted"), F.lit(1))).alias("rejected"))
+
+
 def registry_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a key-value store should hold at the latest write: keys and set members.
 

@@ -55,6 +55,16 @@ FROM marks m LEFT JOIN resolved r
 GROUP BY m.as_of
 """
 
+REGISTRY_CHURN_SQL = "WITH RECURSIVE " + FIRST_WINS_CTE + """
+SELECT CASE WHEN starts_with(key, 'bot_') THEN 'bot_' WHEN starts_with(key, 'stat_') THEN 'stat_'
+            ELSE 'other' END AS prefix,
+       make_timestamp(t_us - ((t_us % 3600000000) + 3600000000) % 3600000000) AT TIME ZONE 'UTC'
+         AS hour_start,
+       count(*) AS writes, count(*) FILTER (WHERE accepted) AS accepted,
+       count(*) FILTER (WHERE NOT accepted) AS rejected
+FROM resolved GROUP BY 1, 2
+"""
+
 REGISTRY_LAST_WINS_SQL = f"""
 WITH last AS (
   SELECT key, arg_max(struct_pack(written_at := written_at, write_id := write_id, value := value, ttl_s := ttl_s),

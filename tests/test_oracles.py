@@ -57,6 +57,7 @@ CASES = {
     "registry_live_counts": (registry.registry_live_counts, registry_sql.REGISTRY_LIVE_COUNTS_SQL),
     "set_lives": (registry.set_lives, registry_sql.SET_LIVES_SQL),
     "set_expiry": (registry.set_expiry, registry_sql.SET_EXPIRY_SQL),
+    "registry_churn": (registry.registry_churn, registry_sql.REGISTRY_CHURN_SQL),
 }
 
 
