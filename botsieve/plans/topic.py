@@ -14,7 +14,6 @@ from botsieve.functions import rules
 from botsieve.functions.text import bot_key, stat_key, summary_line
 from botsieve.operators import events as ev
 from botsieve.operators import windows as win
-from botsieve.session import shared_dir
 from botsieve.settings import DAILY, DEFAULT, STAT_PREFIX, DetectorSettings
 from botsieve.sources import tables
 
@@ -358,24 +357,26 @@ def stream_late_data(spark: SparkSession, base_dir: str, watermark_s: int = 10,
     without a single global window: arrivals are cut into buckets of ``bucket_s``
     seconds; a window per bucket gives the maximum of strictly earlier arrivals inside
     it, and a prefix maximum over the (small) table of per-bucket maxima gives what came
-    before the bucket.
+    before the bucket. The per-bucket maxima are read off the windowed rows, so both
+    branches share one exchange of the parsed events and the topic is scanned once.
     """
-    # Both the per-bucket maxima and the per-row scan read these two columns; they are
-    # checkpointed once so the topic is scanned and parsed once.
-    shared_dir(spark)
-    events = _events(spark, base_dir, ARRIVAL_ONLY).select("event_time", "arrival_ts") \
-        .checkpoint(eager=True)
+    events = _events(spark, base_dir, ARRIVAL_ONLY).select("event_time", "arrival_ts")
     arr_us = F.unix_micros("arrival_ts")
     bucket_us = int(bucket_s) * 1_000_000
     events = events.withColumn("arr_us", arr_us) \
         .withColumn("bucket", F.col("arr_us") - F.pmod(F.col("arr_us"), F.lit(bucket_us)))
-    per_bucket = events.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
+    inside = Window.partitionBy("bucket").orderBy("arr_us") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("bucket")
+    events = events.withColumn("inside_max", F.max("event_time").over(inside)) \
+        .withColumn("bucket_max", F.max("event_time").over(whole))
+    # Reading both window columns keeps this branch's plan identical to the per-row
+    # branch below, so Spark reuses a single exchange for both.
+    per_bucket = events.groupBy("bucket").agg(
+        F.max(F.greatest("bucket_max", "inside_max")).alias("bucket_max"))
     # One row per arrival bucket: small enough for a single ordered window.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-    inside = Window.partitionBy("bucket").orderBy("arr_us") \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    events = events.withColumn("inside_max", F.max("event_time").over(inside))
     joined = events.join(prefix, "bucket", "left")
     seen = F.greatest(F.col("inside_max"), F.col("before_bucket"))
     mark = seen - F.make_dt_interval(secs=F.lit(watermark_s))
