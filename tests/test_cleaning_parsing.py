@@ -96,6 +96,7 @@ def test_event_time_is_utc_epoch(spark, parsed):
 
 
 def test_invalid_utf8_becomes_replacement(spark):
+    # A made-up value with a byte that is not valid UTF-8.
     msgs = spark.createDataFrame([(0, 1, b"ab\xffcd")], "partition int, offset bigint, value binary") \
         .withColumn("arrival_ts", F.current_timestamp())
     assert ev.decode_messages(msgs).first()["value"] == "ab�cd"
