@@ -152,3 +152,13 @@ def test_store_writer_one_client_per_partition(spark):
     calls = _calls(folder2)
     assert sum(c[0] == "sadd" for c in calls) == 30
     assert 1 <= sum(c[0] == "expire" for c in calls) <= 3
+
+
+def test_command_line_report(spark, data_root):
+    from botsieve.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/bots"
+    assert main(["report", "detect_bots", "--tables", f"{data_root}/sf0.001", "--out", out]) == 0
+    from botsieve.plans import topic
+    written = spark.read.parquet(out)
+    expect = topic.detect_bots(spark, f"{data_root}/sf0.001")
+    assert written.exceptAll(expect).count() == 0 and expect.exceptAll(written).count() == 0
