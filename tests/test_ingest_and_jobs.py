@@ -162,3 +162,18 @@ def test_command_line_report(spark, data_root):
     written = spark.read.parquet(out)
     expect = topic.detect_bots(spark, f"{data_root}/sf0.001")
     assert written.exceptAll(expect).count() == 0 and expect.exceptAll(written).count() == 0
+
+
+def test_final_line_feed_ends_the_last_line(spark):
+    root = tempfile.mkdtemp(prefix="spool-")
+    _land(root, "nl.json", ["[", "{}", "]", ""], 100)   # content ends with a line feed
+    _land(root, "crlf.json", ["[\r", "{}\r", "]\r", ""], 100)
+    _land(root, "blank.json", ["", "", ""], 100)  # two line feeds: two empty lines
+    _land(root, "empty.json", [], 100)
+    got = {}
+    for r in read_spool_batch(spark, root).collect():
+        got.setdefault(os.path.basename(r["file_name"]), []).append((r["line_no"], r["value"]))
+    assert sorted(got["nl.json"]) == [(1, "["), (2, "{}"), (3, "]")]
+    assert sorted(got["crlf.json"]) == [(1, "[\r"), (2, "{}\r"), (3, "]\r")]
+    assert sorted(got["blank.json"]) == [(1, ""), (2, "")]
+    assert "empty.json" not in got
