@@ -5,21 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _has_exchange(df: DataFrame) -> bool:
+    """Whether the physical plan already shuffles (read without running anything)."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def spread_for_cores(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer splits than the cluster has cores.
 
     Parsing JSON is CPU-bound. A large table is read in many more splits than there are
     cores, and is returned unchanged; a table stored as one or two row groups would
-    otherwise be parsed by one or two tasks while the other cores wait. Streams are
+    otherwise be parsed by one or two tasks while the other cores wait. Only plain scans
+    are measured: input that already passes through a shuffle is spread by it, and asking
+    an adaptive plan for its partitions would run its shuffle stages early. Streams are
     returned unchanged.
     """
     if df.isStreaming:
         return df
     try:
+        if _has_exchange(df):
+            return df
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
-        # Sessions without access to the underlying RDDs keep the input as it is.
+        # Sessions without access to the underlying plan keep the input as it is.
         return df
     if splits >= cores:
         return df
