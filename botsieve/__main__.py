@@ -94,12 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("registry-state", help="apply the keyed-registry write log day by day")
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
-    d = sub.add_parser("detect-stream", help="event-time detector over stored topic records")
+    d = sub.add_parser("detect-stream", help="bot detector over stored topic records")
     d.add_argument("--records", required=True, help="folder or file of topic records (Parquet)")
     d.add_argument("--out", required=True)
     d.add_argument("--checkpoint", required=True)
     d.add_argument("--max-files-per-trigger", type=int, default=None)
     d.add_argument("--spread", type=int, default=None, help="tasks per micro-batch parse")
+    d.add_argument("--clock", choices=["event", "arrival"], default="event",
+                   help="event time with a watermark, or arrival time with the named sets")
     return p
 
 
@@ -119,8 +121,9 @@ def main(argv: list[str] | None = None) -> int:
         from botsieve.sources.topic import stored_records_stream
         from botsieve.streaming import detector
         source = stored_records_stream(spark, args.records, args.max_files_per_trigger)
-        detector.await_all(detector.start_event_time_detector(
-            source, args.out, args.checkpoint, spread=args.spread))
+        start = (detector.start_event_time_detector if args.clock == "event"
+                 else detector.start_arrival_time_detector)
+        detector.await_all(start(source, args.out, args.checkpoint, spread=args.spread))
     return 0
 
 
