@@ -120,3 +120,18 @@ def test_whole_set_expiry_cases(spark):
     for t, want in expect.items():
         got = {r["member"] for r in sets.live_members(df, F.lit(_ts(t))).collect()}
         assert got == want, t
+
+
+def test_export_rows_are_the_live_entries(spark, data_root):
+    from botsieve.plans import registry
+    base = f"{data_root}/odd"
+    rows = registry.registry_export_rows(spark, base)
+    keys = rows.where("kind = 'key'")
+    compact = registry.registry_compact(spark, base)
+    assert keys.select(F.col("name").alias("key"), F.col("member").alias("value")) \
+        .exceptAll(compact.select("key", "value")).count() == 0
+    assert keys.count() == compact.count()
+    members = rows.where("kind = 'set'").select(F.col("name").alias("set_name"), "member")
+    live = registry.set_expiry(spark, base).select("set_name", "member")
+    assert members.exceptAll(live).count() == 0 and live.exceptAll(members).count() == 0
+    assert rows.where("ttl_s <= 0").count() == 0
