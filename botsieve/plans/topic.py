@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions import rules
-from botsieve.functions.text import bot_key, stat_key, summary_line
+from botsieve.functions.text import registry_key, summary_line
 from botsieve.operators import events as ev
 from botsieve.operators import windows as win
-from botsieve.settings import DAILY, DEFAULT, STAT_PREFIX, DetectorSettings
+from botsieve.settings import BOT_PREFIX, DAILY, DEFAULT, STAT_PREFIX, DetectorSettings
 from botsieve.sources import tables
 
 
@@ -274,7 +274,8 @@ def clock_verdict_diff(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- registry writes
 
 def _registry_writes(stats: DataFrame, key_prefix: str, ttl_s: int, delay_s: int) -> DataFrame:
-    key = stat_key() if key_prefix == STAT_PREFIX else bot_key()
+    """Registry writes of windows: key, value, written one watermark after the window ends."""
+    key = registry_key(key_prefix)
     written = F.col("window_end") + F.make_dt_interval(secs=F.lit(delay_s))
     return stats.select(
         key.alias("key"), "window_start", summary_line().alias("value"),
@@ -294,7 +295,7 @@ def bot_registry(spark: SparkSession, base_dir: str,
                  settings: DetectorSettings = DEFAULT) -> DataFrame:
     """One keyed bot write per event-time window that breaks a rule."""
     judged = judged_windows(spark, base_dir, settings).where("is_bot")
-    return _registry_writes(judged, "bot_", settings.bot_ttl_s, settings.watermark_s)
+    return _registry_writes(judged, BOT_PREFIX, settings.bot_ttl_s, settings.watermark_s)
 
 
 # ---------------------------------------------------------------- profiles
