@@ -106,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen report or job; returns the exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     if args.command == "report":

@@ -29,16 +29,19 @@ def whole_quotient(numerator: str | Column, denominator: str | Column) -> Column
 
 
 def event_rule(events: str | Column = "event_count", limit: int | Column = 10) -> Column:
+    """More events than the limit."""
     return _c(events) > limit
 
 
 def click_view_rule(clicks: str | Column = "click_count", views: str | Column = "view_count",
                     limit: int | Column = 3) -> Column:
+    """No views, or the whole-number quotient of clicks by views over the limit."""
     quotient_over = F.coalesce(whole_quotient(clicks, views) > limit, F.lit(False))
     return (_c(views) == 0) | quotient_over
 
 
 def category_rule(categories: str | Column = "category_count", limit: int | Column = 10) -> Column:
+    """More distinct categories than the limit."""
     return _c(categories) > limit
 
 

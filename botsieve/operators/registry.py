@@ -38,6 +38,7 @@ def _seconds(c: str | Column) -> Column:
 
 
 def expiry(written_at="written_at", ttl_s="ttl_s") -> Column:
+    """The instant an entry written at ``written_at`` with ``ttl_s`` seconds expires."""
     return F.col(written_at) + _seconds(ttl_s)
 
 

@@ -17,10 +17,12 @@ DETECTOR_PROFILES = "detector_profiles"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a stored table under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Lazily read a stored table; columns and filters are pruned at the scan."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
