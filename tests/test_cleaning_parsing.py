@@ -136,3 +136,26 @@ def test_lenient_compat_parse(spark, data_root):
         .select("partition", "offset", F.col("event_time").alias("unix_time"),
                 F.col("category_id").cast("int").alias("category_id"), "ip", "type")
     assert strict.exceptAll(compat).count() == 0
+
+
+def _clean_by_rule(line: str) -> str:
+    """The cleaning rule stated directly: one leading '[', then one trailing ',' or ']'
+    of the original line."""
+    out = line[1:] if line.startswith("[") else line
+    if line and line[-1] in ",]" and out:
+        out = out[:-1]
+    return out
+
+
+def test_cleaning_matches_the_rule_on_random_lines(spark):
+    import random
+    rnd = random.Random(17)
+    alphabet = ["[", "]", ",", "{", "}", " ", "\r", "\n", "a", "é", "\t", '"']
+    lines = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 7)))
+                    for _ in range(600)})
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = {r["i"]: (r["c"], r["b"]) for r in
+           df.select("i", clean_line("v").alias("c"), is_blank("v").alias("b")).collect()}
+    for i, line in enumerate(lines):
+        blank = bool(line) and all(ch in " \t\r\n" for ch in line)
+        assert got[i] == (_clean_by_rule(line), blank), repr(line)
