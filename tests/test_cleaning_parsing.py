@@ -159,3 +159,69 @@ def test_cleaning_matches_the_rule_on_random_lines(spark):
     for i, line in enumerate(lines):
         blank = bool(line) and all(ch in " \t\r\n" for ch in line)
         assert got[i] == (_clean_by_rule(line), blank), repr(line)
+
+
+def _valid_by_rule(text):
+    """Strict reading with Python's json module: one object, integer and string members."""
+    import json
+    if text is None or text.strip(" \t\r\n") == "":
+        return False
+    names = []
+
+    def pairs(items):
+        names.extend(k for k, _ in items)
+        if len({k for k, _ in items}) != len(items):
+            raise ValueError("duplicate member")
+        return dict(items)
+
+    def no_constants(x):
+        raise ValueError(x)
+
+    try:
+        obj = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+    except ValueError:
+        return False
+    if not isinstance(obj, dict):
+        return False
+    for k in ("unix_time", "category_id"):
+        if type(obj.get(k)) is not int or not -2 ** 63 <= obj[k] < 2 ** 63:
+            return False
+    return all(type(obj.get(k)) is str for k in ("ip", "type"))
+
+
+def test_parse_matches_strict_json_on_generated_messages(spark):
+    import json
+    import random
+    rnd = random.Random(23)
+    # Made-up messages: log events with shuffled, retyped, missing or extra members,
+    # odd white space, framing and trailing text.
+    values = [1709510400, -3, 0, 2 ** 63 - 1, 2 ** 63, 1.5, "17", None, True, [1], {"a": 1}]
+    texts = []
+    for _ in range(800):
+        members = {"unix_time": 1709510400 + rnd.randrange(100), "category_id": 1000,
+                   "ip": rnd.choice(["10.0.0.1", " 10.0.0.2", "é", ""]),
+                   "type": rnd.choice(["click", "view", "Click"])}
+        for k in list(members):
+            r = rnd.random()
+            if r < 0.08:
+                del members[k]
+            elif r < 0.18:
+                members[k] = rnd.choice(values)
+        if rnd.random() < 0.2:
+            members["ua"] = rnd.choice(values)
+        items = list(members.items())
+        rnd.shuffle(items)
+        sep = rnd.choice([", ", ",", " ,\n"])
+        body = "{" + sep.join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in items) + "}"
+        if rnd.random() < 0.05 and items:
+            k, v = items[0]
+            body = body[:-1] + f', {json.dumps(k)}: {json.dumps(v)}' + "}"
+        pre, post = rnd.choice(["", " ", "\t", "["]), rnd.choice(["", " ", "\r\n", ",", "]", " x"])
+        texts.append(pre + body + post)
+    rows = [(0, i, t.encode("utf-8")) for i, t in enumerate(texts)]
+    msgs = spark.createDataFrame(rows, "partition int, offset bigint, value binary") \
+        .withColumn("arrival_ts", F.current_timestamp())
+    got = {r["offset"]: r["status"] == "valid" for r in ev.parse_messages(msgs).collect()}
+    wrong = [texts[i] for i in range(len(texts)) if got[i] != _valid_by_rule(texts[i])]
+    assert not wrong, wrong[:5]
+    assert 100 < sum(got.values()) < len(texts)
