@@ -60,7 +60,7 @@ def test_first_wins_matches_fold_with_hot_key_and_ties(spark):
         for _ in range(n):
             t += rnd.choice([0, 0, 1, 5, 30, 200, 599, 600, 601, 1200])
             wid += 1
-            rows.append((wid, key, f"v{wid}", t, rnd.choice([600, 600, 600, 60, 1])))
+            rows.append((wid, key, f"v{wid}", t, rnd.choice([600, 600, 600, 60, 1, 0])))
     # A few ids out of time order.
     for i in range(0, len(rows) - 1, 97):
         a, b = rows[i], rows[i + 1]
@@ -98,7 +98,7 @@ def test_set_lives_match_fold(spark):
         for _ in range(400 if name != "statistic" else 20):
             t += rnd.choice([0, 0, 10, 60, 600, 1500])
             wid += 1
-            rows.append((wid, name, f"m{rnd.randrange(30)}", t, rnd.choice([600, 600, 300])))
+            rows.append((wid, name, f"m{rnd.randrange(30)}", t, rnd.choice([600, 600, 300, 0])))
     df = spark.createDataFrame([(i, s, m, _ts(t), ttl) for i, s, m, t, ttl in rows],
                                "write_id bigint, set_name string, member string, "
                                "written_at timestamp, ttl_s bigint")
