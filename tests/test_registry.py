@@ -135,3 +135,21 @@ def test_export_rows_are_the_live_entries(spark, data_root):
     live = registry.set_expiry(spark, base).select("set_name", "member")
     assert members.exceptAll(live).count() == 0 and live.exceptAll(members).count() == 0
     assert rows.where("ttl_s <= 0").count() == 0
+
+
+def test_live_counts_at_mark_boundaries(spark):
+    import tempfile
+    from botsieve.plans import registry
+    folder = tempfile.mkdtemp(prefix="live-")
+    rows = [(1, "bot_a", "v", 1800, 3600),     # 00:30 to 01:30: live at 01:00 only
+            (2, "stat_b", "v", 3600, 3600),    # written on the 01:00 mark, expires on 02:00
+            (3, "BOT_c", "v", 0, 3600),        # expires exactly on the 01:00 mark
+            (4, "bot_d", "v", 600, 10000),     # 00:10 to 02:56:40: live at 01:00 and 02:00
+            (5, "bot_d", "v", 3700, 600),      # rejected: bot_d is still live
+            (6, "x_e", "v", 7200, 1)]          # other key, live for one second at 02:00
+    _writes(spark, rows).write.parquet(f"{folder}/registry_writes.parquet")
+    got = {int((r["as_of"] - EPOCH).total_seconds()) // 3600:
+           (r["live_bot_keys"], r["live_stat_keys"], r["live_other_keys"])
+           for r in registry.registry_live_counts(spark, folder, "2024-03-04 01:00:00",
+                                                  "2024-03-04 03:00:00").collect()}
+    assert got == {1: (2, 1, 0), 2: (1, 0, 1), 3: (0, 0, 0)}
