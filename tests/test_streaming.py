@@ -107,3 +107,15 @@ def test_processing_time_trigger(spark, data_root):
         for q in qs:
             q.stop()
     assert spark.read.parquet(f"{root}/out/quarantine").count() > 0
+
+
+def test_set_writer_uses_each_sets_ttl(spark):
+    root = tempfile.mkdtemp(prefix="sets-")
+    rows = [("10.0.0.1", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
+             3, 3, 0, [1], True),
+            ("10.0.0.2", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
+             2, 1, 1, [1], False)]
+    batch = spark.createDataFrame(rows, WINDOWS_SCHEMA)
+    det.SetWriter(root, DEFAULT.with_(stat_ttl_s=600, bot_ttl_s=900))(batch, 3)
+    got = {(r["set_name"], r["ttl_s"]) for r in spark.read.parquet(f"{root}/sets").collect()}
+    assert got == {("statistics", 600), ("bots", 900)}
