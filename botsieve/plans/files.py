@@ -77,18 +77,27 @@ def file_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(valid_time).alias("min_event_time"), F.max(valid_time).alias("max_event_time"))
 
 
-def backfill_events(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid events and quarantined lines from each file's earliest landing.
+def parsed_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each file's earliest landing, line by line, cleaned and parsed (status, reason, event)."""
+    return _parsed_lines(earliest_landing(tables.log_lines(spark, base_dir)))
+
+
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid events and quarantined lines of parsed landed lines.
 
     Lines that are empty after cleaning are dropped; the others must be valid events.
     """
-    parsed = _parsed_lines(earliest_landing(tables.log_lines(spark, base_dir)))
     events = parsed.where(F.col("status") == parsing.STATUS_VALID)
     quarantined = parsed.where(F.col("status").isin(parsing.STATUS_BLANK, parsing.STATUS_INVALID)) \
         .select("file_name", "line_no", "landed_at", "value", "reason")
     return events, quarantined
 
 
+def backfill_events(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid events and quarantined lines from each file's earliest landing."""
+    return split_parsed_lines(parsed_landed_lines(spark, base_dir))
+
+
 def backfill_window_stats(spark: SparkSession, base_dir: str,
                           settings: DetectorSettings = DEFAULT) -> DataFrame:
     """Per address and event-time window from the landed files, with verdict and UTC date.
@@ -96,6 +105,11 @@ def backfill_window_stats(spark: SparkSession, base_dir: str,
     No watermark applies: every window is kept, however far in the future.
     """
     events, _ = backfill_events(spark, base_dir)
+    return window_stats_of_events(events, settings)
+
+
+def window_stats_of_events(events: DataFrame, settings: DetectorSettings = DEFAULT) -> DataFrame:
+    """Backfill statistics of parsed events: windows, verdict and UTC date of the window."""
     stats = win.with_verdict(win.window_stats(events, "event_time", settings.window_s), settings)
     return stats.select(*win.STATS_COLUMNS, "is_bot",
                         win.utc_date("window_start").alias("event_date"))

@@ -7,6 +7,7 @@ checkpoint first, so a job never overwrites a folder it is still reading.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,16 @@ def backfill(spark: SparkSession, base_dir: str, out_dir: str,
     Statistics are partitioned by event_date and quarantined lines by the UTC date they
     landed; a rerun replaces the days it covers and never duplicates them.
     """
-    stats = files.backfill_window_stats(spark, base_dir, settings)
-    overwrite_partitions(stats, f"{out_dir}/window_stats", "event_date")
-    _, quarantined = files.backfill_events(spark, base_dir)
-    overwrite_partitions(quarantined.withColumn("landed_date", win.utc_date("landed_at")),
-                         f"{out_dir}/quarantine", "landed_date")
+    # Both outputs come from one parse of the landed lines, kept for the two writes.
+    parsed = files.parsed_landed_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        events, quarantined = files.split_parsed_lines(parsed)
+        overwrite_partitions(files.window_stats_of_events(events, settings),
+                             f"{out_dir}/window_stats", "event_date")
+        overwrite_partitions(quarantined.withColumn("landed_date", win.utc_date("landed_at")),
+                             f"{out_dir}/quarantine", "landed_date")
+    finally:
+        parsed.unpersist()
 
 
 def merge_partials_into(spark: SparkSession, new_partials: DataFrame, store_dir: str) -> DataFrame:
