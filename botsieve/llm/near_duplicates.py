@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.components import components
+from botsieve.llm.families import confirmed_classes
 from botsieve.llm.shingles import mix, shingle_set
 from botsieve.session import shared_dir
 
@@ -25,8 +25,6 @@ _BAND_FACTOR = mix(np.arange(9001, 9001 + BAND_VALUES + 1, dtype=np.uint64)) | n
 #: A pair whose signatures agree in less than this share of places is not compared in full: five
 #: standard deviations below the threshold.
 _AGREE = PERCENT / 100 - 5 * (0.75 * 0.25 / (BANDS * BAND_VALUES)) ** 0.5
-#: Documents that one group of comparisons holds in memory, and that stream past them.
-HELD, PASSING = 256, 4096
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -66,63 +64,29 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "bands": list(_band_keys(np.array(signatures, np.uint32)))})
 
 
-def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "family": batch["family"],
-                            "shingles": [s.tobytes() for s in sets],
-                            "places": [signature(s).astype(np.uint8).tobytes() for s in sets]})
+class SetMatcher:
+    """Matches documents, given as the last bytes of their signature's places, then their shingles."""
 
+    def __init__(self, held: list[bytes]):
+        self._places = np.stack([np.frombuffer(x, np.uint8, BANDS * BAND_VALUES) for x in held])
+        self._sets = [np.frombuffer(x, np.uint64, offset=BANDS * BAND_VALUES) for x in held]
+        self._sizes = np.array([len(s) for s in self._sets])
 
-def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between the held documents of each group and those that stream past them.
+    def near(self, item: bytes) -> np.ndarray:
+        n = len(item) // 8 - BANDS * BAND_VALUES // 8
+        near = np.flatnonzero(100 * np.minimum(self._sizes, n) >= PERCENT * np.maximum(self._sizes, n))
+        return near[(self._places[near] == np.frombuffer(item, np.uint8, BANDS * BAND_VALUES)).mean(axis=1) >= _AGREE]
 
-    Rows come sorted by group, held ones first. A document is compared with the held ones of
-    other classes only, and with no more of a class once it is linked to it.
-    """
-    group, held = None, []
-    sizes = places = classes = None
+    def confirm(self, place: int, item: bytes) -> bool:
+        own, other = np.frombuffer(item, np.uint64, offset=BANDS * BAND_VALUES), self._sets[place]
+        both = int((other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own).sum())
+        return 100 * both >= PERCENT * (len(own) + len(other) - both)
+
+
+def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = []
-        for g, passing, doc_id, cls, shingles, place in zip(
-                zip(batch["group"], batch["part"], batch["slice"]), batch["passing"], batch["doc_id"],
-                batch["class"], batch["shingles"], batch["places"]):
-            own, place = np.frombuffer(shingles, np.uint64), np.frombuffer(place, np.uint8)
-            if g != group:
-                group, held, sizes = g, [], None
-            if not passing:
-                held.append((doc_id, cls, own, place))
-                sizes = None
-                continue
-            if not held:
-                continue
-            if sizes is None:
-                sizes = np.array([len(x[2]) for x in held])
-                classes = np.array([x[1] for x in held])
-                places = np.stack([x[3] for x in held])
-            n = len(own)
-            near = np.flatnonzero((classes != cls) & (100 * np.minimum(sizes, n) >= PERCENT * np.maximum(sizes, n)))
-            near = near[(places[near] == place).mean(axis=1) >= _AGREE]
-            linked = set()
-            for i in near:
-                other = held[i][2]
-                if held[i][1] in linked:
-                    continue
-                at = np.searchsorted(other, own)
-                both = int((other[np.minimum(at, len(other) - 1)] == own).sum())
-                if 100 * both >= PERCENT * (n + len(other) - both):
-                    linked.add(held[i][1])
-                    found.append((held[i][0], doc_id))
-        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-
-def _links(sets: DataFrame, asked: DataFrame) -> DataFrame:
-    """Confirmed links. asked: (doc_id, group, part, slice, passing, class)."""
-    rows = asked.join(sets.drop("family"), "doc_id")
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(n, "group", "part", "slice")
-            .sortWithinPartitions("group", "part", "slice", "passing")
-            .mapInPandas(_confirmed, "a long, b long"))
+        sets = [shingle_set(t) for t in batch["text"]]
+        yield pd.DataFrame({"id": batch["id"], "item": [signature(s).astype(np.uint8).tobytes() + s.tobytes() for s in sets]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -136,55 +100,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     an id are one document.
 
     Equal sets are brought down to one document first. Min-max signatures in bands then
-    propose families of documents; all links lie within a family. Each is confirmed on full
-    sets in two steps: with the first document of each bucket, which joins nearly all of a
-    large family, then between the classes that remain, in groups of bounded size.
+    propose families of documents, within which links are confirmed on full sets.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = docs.mapInPandas(_sketched, "doc_id long, n_shingles long, same_1 long, same_2 long, bands array<long>").checkpoint()
     same = ["n_shingles", "same_1", "same_2"]
     first = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")).checkpoint()
 
     single = sketches.join(first.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    buckets = single.select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    stars = (buckets.join(leaders.select("bucket", "leader"), "bucket").where("doc_id <> leader")
-             .select("leader", "doc_id").distinct().checkpoint())
-    families = components(stars.toDF("a", "b")).toDF("doc_id", "family").checkpoint()
-    sets = (docs.join(families, "doc_id").dropDuplicates(["doc_id"])
-            .mapInPandas(_with_sets, "doc_id long, family long, shingles binary, places binary").checkpoint())
-
-    # Each leader against the members of its buckets.
-    parts = stars.groupBy("leader").agg(F.ceil(F.count("*") / PASSING).alias("parts"))
-    passing = stars.join(parts, "leader").select(
-        "doc_id", F.col("leader").alias("group"), F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
-        F.lit(0).cast("long").alias("slice"), F.lit(True).alias("passing"), F.col("doc_id").alias("class"))
-    held = parts.select(
-        F.col("leader").alias("doc_id"), F.col("leader").alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-        F.lit(0).cast("long").alias("slice"), F.lit(False).alias("passing"), F.col("leader").alias("class"))
-    links = _links(sets, passing.union(held)).checkpoint()
-
-    # Members of a family's smaller classes against the whole family.
-    classes = (families.join(components(links).toDF("doc_id", "class"), "doc_id", "left")
-               .select("doc_id", "family", F.coalesce("class", "doc_id").alias("class")).checkpoint())
-    counts = classes.groupBy("family", "class").agg(F.count("*").alias("n"))
-    main = (counts.groupBy("family").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("all"))
-            .where("main.n < all")
-            .select("family", F.col("main.class").alias("main"),
-                    F.ceil((F.col("all") - F.col("main.n")) / HELD).alias("parts"),
-                    F.ceil(F.col("all") / PASSING).alias("slices")))
-    open_ = classes.join(main, "family")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    held = (open_.where("class <> main")
-            .select("doc_id", F.col("family").alias("group"), F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), every("slices").alias("slice"),
-                    F.lit(False).alias("passing"), "class"))
-    passing = open_.select("doc_id", F.col("family").alias("group"), every("parts").alias("part"),
-                           F.pmod(F.xxhash64("doc_id", F.lit(1)), "slices").alias("slice"), F.lit(True).alias("passing"), "class")
-    links = links.union(_links(sets, held.union(passing)))
-
-    grouped = components(links).toDF("first_id", "component_id")
+    buckets = single.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    stars = buckets.join(leaders, "bucket").select("leader", "id")
+    texts = docs.withColumnRenamed("doc_id", "id")
+    grouped = confirmed_classes(stars, lambda ids: texts.join(ids, "id").dropDuplicates(["id"]).mapInPandas(_with_sets, "id long, item binary"),
+                                SetMatcher).toDF("first_id", "component_id")
     first = first.join(grouped, "first_id", "left").select(*same, F.coalesce("component_id", "first_id").alias("component_id"))
     return (sketches.join(first, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
