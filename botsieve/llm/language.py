@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from botsieve.session import shared_dir
+
 #: Places of a profile.
 DIMENSIONS = 512
 #: Letters share this many random vectors by code point; place 0 is anything but a letter.
@@ -19,6 +21,8 @@ LETTERS = 4096
 #: Labelled documents that a language's prototype is learned from, about.
 LEARNED_PER_LANGUAGE = 4000
 UNKNOWN = "und"
+#: Up to so many languages, their sampling shares go to every task; more are joined by shuffling.
+BROADCAST_LANGUAGES = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -89,8 +93,11 @@ def learn_languages(labelled: DataFrame, per_language: int = LEARNED_PER_LANGUAG
     ``per_language`` documents of each are read, chosen by the hash of their ids; only the
     prototypes come to the driver, one for each language.
     """
+    shared_dir(labelled.sparkSession)
     labelled = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("lang is not null")
-    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share")).checkpoint()
+    if shares.count() <= BROADCAST_LANGUAGES:
+        shares = F.broadcast(shares)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +109,14 @@ def learn_languages(labelled: DataFrame, per_language: int = LEARNED_PER_LANGUAG
         for lang, total in sums.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "place": np.arange(DIMENSIONS, dtype=np.int32), "value": total})
 
-    sums = (labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
+    sums = (labelled.join(shares, "lang").where(place < F.col("share")).select("lang", "text")
             .mapInArrow(bundled, "lang string, place int, value double")
             .groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas())
+    if not len(sums):
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(DIMENSIONS, np.float32))
     table = sums.pivot(index="lang", columns="place", values="value").sort_index()
-    prototypes = table.to_numpy(np.float64).reshape(len(table), -1)
     scale = lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-9)
-    prototypes = scale(prototypes)
+    prototypes = scale(table.to_numpy(np.float64))
     common = prototypes.mean(axis=0) if len(table) > 1 else np.zeros(DIMENSIONS)
     return LanguageModel(list(table.index), scale(prototypes - common).astype(np.float32), common.astype(np.float32))
 
