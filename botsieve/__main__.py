@@ -95,13 +95,20 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
     d = sub.add_parser("detect-stream", help="bot detector over stored topic records")
-    d.add_argument("--records", required=True, help="folder or file of topic records (Parquet)")
+    origin = d.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--records", help="folder or file of topic records (Parquet)")
+    origin.add_argument("--broker", help="bootstrap servers to subscribe to (needs the Kafka connector)")
     d.add_argument("--out", required=True)
     d.add_argument("--checkpoint", required=True)
     d.add_argument("--max-files-per-trigger", type=int, default=None)
-    d.add_argument("--spread", type=int, default=None, help="tasks per micro-batch parse")
     d.add_argument("--clock", choices=["event", "arrival"], default="event",
                    help="event time with a watermark, or arrival time with the named sets")
+    i = sub.add_parser("ingest", help="publish log files landed in a spool folder")
+    i.add_argument("--spool", required=True)
+    i.add_argument("--checkpoint", required=True)
+    target = i.add_mutually_exclusive_group(required=True)
+    target.add_argument("--out", help="Parquet table of topic records")
+    target.add_argument("--broker", help="bootstrap servers to publish to (needs the Kafka connector)")
     return p
 
 
@@ -119,12 +126,20 @@ def main(argv: list[str] | None = None) -> int:
         maintenance.apply_registry_by_day(spark, tables.registry_writes(spark, args.tables),
                                           args.store)
     elif args.command == "detect-stream":
-        from botsieve.sources.topic import stored_records_stream
+        from botsieve.sources.topic import broker_stream, stored_records_stream
         from botsieve.streaming import detector
-        source = stored_records_stream(spark, args.records, args.max_files_per_trigger)
-        start = (detector.start_event_time_detector if args.clock == "event"
-                 else detector.start_arrival_time_detector)
-        detector.await_all(start(source, args.out, args.checkpoint, spread=args.spread))
+        source = (broker_stream(spark, args.broker) if args.broker
+                  else stored_records_stream(spark, args.records, args.max_files_per_trigger))
+        if args.clock == "event":
+            detector.await_all(detector.start_event_time_detector(source, args.out, args.checkpoint))
+        else:
+            detector.await_all(detector.start_arrival_time_detector(source, args.out, args.checkpoint))
+            detector.publish_arrival_sets(spark, args.out)
+    elif args.command == "ingest":
+        from botsieve.streaming import detector, ingest
+        start, to = ((ingest.start_ingest_to_broker, args.broker) if args.broker
+                     else (ingest.start_ingest_to_table, args.out))
+        detector.await_all([start(spark, args.spool, to, args.checkpoint)])
     return 0
 
 

@@ -7,9 +7,9 @@ and member names are case-sensitive.
 
 Spark's ``parse_json`` is a strict JSON reader (no single quotes, comments, leading
 zeros, trailing commas or duplicate names), but it stops after the first complete value
-and ignores what follows. To see the whole text we parse ``[<text>,"\\u001f"]`` instead:
+and ignores what follows. To see the whole text we parse ``[<text>,<hash of text>]`` instead:
 the text is a single value exactly when the result is a two-element array whose second
-element is that marker. The variant type of each member tells integers from strings,
+element is that hash, which no text can state of itself. The variant type of each member tells integers from strings,
 decimals and doubles, which a cast could not.
 """
 
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.cleaning import BLANK_PATTERN
 
-_MARKER = "\u001f"
-_MARKER_JSON = '"\\u001f"'
-
 # Whole seconds that still fit a microsecond timestamp.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
@@ -48,10 +45,10 @@ def with_event_fields(df: DataFrame, text_col: str = "text") -> DataFrame:
     otherwise. The event members are null unless status is valid.
     """
     text = F.col(text_col)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _MARKER_JSON + "]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     staged = df.withColumn("_wrapped", wrapped)
     w = F.col("_wrapped")
-    single = (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARKER)) & \
+    single = (F.try_variant_get(w, "$[1]", "bigint") == F.xxhash64(text)) & \
         F.try_variant_get(w, "$[2]", "variant").isNull()
     staged = staged.withColumn("_single", F.coalesce(single, F.lit(False))) \
         .withColumn("_obj", F.try_variant_get(w, "$[0]", "variant"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from botsieve.functions import parsing
 from botsieve.functions.cleaning import decode_utf8, is_empty
-from botsieve.operators.layout import spread_for_cores
 
 EVENT_COLUMNS = ["partition", "offset", "arrival_ts", "unix_time", "category_id", "ip", "type",
                  "event_time"]
@@ -39,11 +38,11 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS
     """Every topic record with its parse status, reject reason and typed members.
 
     ``spread`` repartitions the decoded records over that many tasks before parsing; use
-    it for streams whose source has few partitions (a one-partition topic, say). Batch
-    inputs are spread automatically when they arrive in fewer splits than cores.
+    it for sources with few partitions (a one-partition topic, say).
     """
     decoded = decode_messages(messages, keep)
-    decoded = decoded.repartition(spread) if spread else spread_for_cores(decoded)
+    if spread:
+        decoded = decoded.repartition(spread)
     parsed = parsing.with_event_fields(decoded, text_col="value")
     return parsed.withColumn("event_time", parsing.event_time("unix_time"))
 

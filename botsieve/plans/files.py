@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from botsieve.functions import parsing
 from botsieve.functions.cleaning import clean_line
 from botsieve.operators import windows as win
-from botsieve.operators.layout import spread_for_cores
 from botsieve.settings import DEFAULT, TOPIC, DetectorSettings
 from botsieve.sources import tables
 from botsieve.sources.spool import earliest_landing
@@ -52,7 +51,7 @@ def ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.withColumn("text", clean_line("value"))
-    parsed = parsing.with_event_fields(spread_for_cores(cleaned), text_col="text")
+    parsed = parsing.with_event_fields(cleaned, text_col="text")
     return parsed.withColumn("event_time", parsing.event_time("unix_time"))
 
 

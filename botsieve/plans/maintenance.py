@@ -24,6 +24,7 @@ from botsieve.settings import DEFAULT, DetectorSettings
 PARTIAL_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, event_count bigint, "
                   "click_count bigint, view_count bigint, categories array<bigint>, "
                   "batch_id bigint, window_date date")
+COMPACT_SCHEMA = PARTIAL_SCHEMA.replace("batch_id", "last_batch_id")
 STATE_SCHEMA = ("key string, value string, written_at timestamp, expires_at timestamp, "
                 "write_id bigint")
 
@@ -59,7 +60,7 @@ def merge_partials_into(spark: SparkSession, new_partials: DataFrame, store_dir:
     new = new_partials.withColumn("window_date", win.utc_date("window_start"))
     dates = [r[0] for r in new.select("window_date").distinct().collect()]
     if not dates:
-        return read_or_empty(spark, f"{store_dir}/compact", PARTIAL_SCHEMA)
+        return read_or_empty(spark, f"{store_dir}/compact", COMPACT_SCHEMA)
     old = read_or_empty(spark, f"{store_dir}/partials", PARTIAL_SCHEMA) \
         .where(F.col("window_date").isin(dates))
     combined = old.unionByName(new.select(*old.columns)).dropDuplicates().checkpoint(eager=True)

@@ -33,11 +33,11 @@ def registry_last_wins(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_
 def registry_lookup(spark: SparkSession, base_dir: str, prefix: str = BOT_PREFIX,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Live first-wins entries at ``as_of`` whose key starts with ``prefix`` (case-sensitive)."""
-    writes = tables.registry_writes(spark, base_dir)
-    resolved = reg.resolve_first_wins(writes)
-    live = reg.live_at(resolved, utc_instant(as_of))
-    return live.where(F.col("key").startswith(prefix)) \
-        .select("key", "value", "written_at", "expires_at")
+    # Other keys and later writes change nothing, so they go before keys are resolved.
+    writes = tables.registry_writes(spark, base_dir) \
+        .where(F.col("key").startswith(prefix) & (F.col("written_at") <= utc_instant(as_of)))
+    live = reg.live_at(reg.resolve_first_wins(writes), utc_instant(as_of))
+    return live.select("key", "value", "written_at", "expires_at")
 
 
 def registry_compact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,3 +154,16 @@ def set_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
 def set_lives(spark: SparkSession, base_dir: str) -> DataFrame:
     """History of each named set's lives."""
     return sets.set_lives(tables.set_writes(spark, base_dir))
+
+
+def registry_address_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live registry as a table: each address with its statistics as numbers and its bot entry."""
+    live = registry_compact(spark, base_dir)
+    form = r"(?s)\Aip: .*, event rate: ([0-9]+), clickRate: ([0-9]+), viewRate: ([0-9]+), categories: ([0-9]+)\z"
+    is_stat, is_bot = F.col("key").startswith(STAT_PREFIX), F.col("key").startswith(BOT_PREFIX)
+    prefix = F.when(is_stat, len(STAT_PREFIX)).otherwise(len(BOT_PREFIX))
+    number = lambda i: F.max(F.when(is_stat & F.col("value").rlike(form), F.regexp_extract("value", form, i).try_cast("bigint")))
+    return (live.where(is_stat | is_bot).withColumn("ip", F.col("key").substr(prefix + 1, F.length("key")))
+            .groupBy("ip").agg(number(1).alias("event_count"), number(2).alias("click_count"), number(3).alias("view_count"),
+                               number(4).alias("category_count"), F.max(is_bot).alias("is_bot"),
+                               F.max(F.when(is_bot, F.col("expires_at"))).alias("bot_until")))

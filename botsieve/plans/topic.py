@@ -7,6 +7,8 @@ DataFrame. They share the parsing in ``operators.events`` and the window aggrega
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -300,32 +302,28 @@ def bot_registry(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- profiles
 
-def custom_rules(spark: SparkSession, base_dir: str, max_profiles: int = 10_000) -> DataFrame:
+def custom_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bot detection once per named profile, reporting which enabled rules fired.
 
-    Profiles are configuration: their distinct window lengths are read on the driver
-    (the table is checked to be small) and each event is expanded once per length, so
-    one scan and one aggregate serve every profile. The profile table is then
-    broadcast, after the same size check, to apply each profile's limits.
+    Events are counted once per address, category and window of the greatest length that
+    divides all profiles' window lengths; only these counts are then expanded to each
+    length. So one scan serves every profile, and the driver sees window lengths alone.
     """
     profiles = tables.detector_profiles(spark, base_dir)
-    n_profiles = profiles.count()
-    if n_profiles > max_profiles:
-        raise ValueError(f"{n_profiles} profiles is more than the {max_profiles} supported")
     lengths = sorted({int(r[0]) for r in profiles.select("window_s").distinct().collect()})
     if not lengths:
         return spark.createDataFrame([], _CUSTOM_RULES_SCHEMA)
-    events = _events(spark, base_dir, NO_POSITION).select(
-        "ip", "category_id", "type", "event_time",
-        F.explode(F.array(*[F.lit(n).cast("bigint") for n in lengths])).alias("window_s"))
     micros = F.unix_micros("event_time")
+    counted = _events(spark, base_dir, NO_POSITION).groupBy(
+        "ip", "category_id", (micros - F.pmod(micros, F.lit(math.gcd(*lengths) * 1_000_000))).alias("at_us")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(ev.is_click()).alias("clicks"))
     size = F.col("window_s") * F.lit(1_000_000)
-    events = events.withColumn("start_us", micros - F.pmod(micros, size))
-    stats = events.groupBy("window_s", "ip", "start_us").agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum(ev.is_click()).alias("click_count"),
-        F.countDistinct("category_id").alias("category_count"))
+    stats = counted.withColumn("window_s", F.explode(F.array(*[F.lit(n).cast("bigint") for n in lengths]))) \
+        .groupBy("window_s", "ip", (F.col("at_us") - F.pmod("at_us", size)).alias("start_us")).agg(
+            F.sum("n").alias("event_count"), F.sum("clicks").alias("click_count"),
+            F.countDistinct("category_id").alias("category_count"))
     stats = stats.withColumn("view_count", F.col("event_count") - F.col("click_count"))
-    joined = stats.join(F.broadcast(profiles), "window_s")
+    joined = stats.join(profiles, "window_s")
     fired = {
         "events": rules.event_rule("event_count", F.col("event_limit")),
         "click_view": rules.click_view_rule("click_count", "view_count", F.col("click_view_limit")),
@@ -422,13 +420,16 @@ def window_load_quantiles(spark: SparkSession, base_dir: str,
                       F.col("q")[2].alias("p99"), F.col("q")[3].alias("p999"), "max_events")
 
 
-def approx_category_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per address and UTC day: exact events and a HyperLogLog++ count of categories."""
+def approx_category_counts(spark: SparkSession, base_dir: str, log_size: int = 14) -> DataFrame:
+    """Per address and UTC day: exact events and a HyperLogLog count of categories.
+
+    Sketches of few categories stay small; full ones have 2 ** ``log_size`` places (error 0.8%).
+    """
     events = _events(spark, base_dir, NO_POSITION) \
         .withColumn("event_date", win.utc_date("event_time"))
     return events.groupBy("ip", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("category_id", rsd).cast("double").alias("approx_categories"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("category_id", log_size)).cast("double").alias("approx_categories"))
 
 
 def approx_active_ips(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -438,3 +439,42 @@ def approx_active_ips(spark: SparkSession, base_dir: str, rsd: float = 0.01) ->
     return events.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("ip", rsd).cast("double").alias("approx_ips"))
+
+
+# ---------------------------------------------------------------- attacks and clean traffic
+
+def bot_episodes(spark: SparkSession, base_dir: str, settings: DetectorSettings = DEFAULT) -> DataFrame:
+    """Bot windows of each address joined into attacks.
+
+    A bot window that starts before the bot entry of the one before it would expire, counted
+    from that window's end, continues the attack.
+    """
+    bots = judged_windows(spark, base_dir, settings).where("is_bot")
+    order = Window.partitionBy("ip").orderBy("window_start")
+    gap = F.unix_micros("window_start") - F.unix_micros(F.lag("window_end").over(order))
+    begins = F.coalesce(gap >= settings.bot_ttl_s * 1_000_000, F.lit(True)).cast("int")
+    return (bots.withColumn("_begins", begins).withColumn("_episode", F.sum("_begins").over(order))
+            .groupBy("ip", "_episode").agg(
+                F.min("window_start").alias("episode_start"), F.max("window_end").alias("episode_end"),
+                F.count(F.lit(1)).alias("bot_windows"), F.sum("event_count").alias("event_count"),
+                F.sum("click_count").alias("click_count")).drop("_episode"))
+
+
+def clean_category_traffic(spark: SparkSession, base_dir: str, settings: DetectorSettings = DEFAULT) -> DataFrame:
+    """Hourly traffic and click share of each category, with and without the events of bot windows.
+
+    Events are counted per address, window and category first, so only counts meet the verdicts.
+    """
+    window = F.window("event_time", f"{int(settings.window_s)} seconds")
+    counts = (_events(spark, base_dir, NO_POSITION)
+              .groupBy("ip", "category_id", window.alias("window"), win.epoch_bucket("event_time", 3600).alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("events"), F.sum(ev.is_click()).alias("clicks"))
+              .withColumn("window_start", F.col("window.start")))
+    bots = judged_windows(spark, base_dir, settings).where("is_bot").select("ip", "window_start", "is_bot")
+    clean = lambda c: F.sum(F.when(F.col("is_bot").isNull(), F.col(c)).otherwise(0))
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return (counts.join(bots, ["ip", "window_start"], "left").groupBy("hour_start", "category_id").agg(
+                F.sum("events").alias("events"), F.sum("clicks").alias("clicks"),
+                clean("events").alias("clean_events"), clean("clicks").alias("clean_clicks"))
+            .withColumn("click_share", share("clicks", "events"))
+            .withColumn("clean_click_share", share("clean_clicks", "clean_events")))

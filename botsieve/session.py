@@ -52,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        path = _PRIVATE_DIRS.get(sc.applicationId)
+        path = sc.getCheckpointDir() or _PRIVATE_DIRS.get(sc.applicationId)
     if not path:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")

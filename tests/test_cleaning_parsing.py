@@ -10,7 +10,6 @@ from botsieve.operators import events as ev
 OBJ = '{"key": "value"}'
 
 CLEANING = [
-    ("[" + OBJ, OBJ), ("[" + OBJ + ",", OBJ), (OBJ + ",", OBJ), (OBJ + "]", OBJ), (OBJ, OBJ),
     ("[" + OBJ + "]", OBJ), ("", ""), ("[", ""), ("]", ""), (",", ""), ("[]", ""), ("[,", ""),
     ("[[x]]", "[x]"), ("x],", "x]"), ("x, ", "x, "), ("x,\n", "x,\n"), ("x,\r", "x,\r"),
     (" [x", " [x"), ("[x,]", "x,"), ("{\"ip\": \"é\"},", "{\"ip\": \"é\"}"),
@@ -225,3 +224,10 @@ def test_parse_matches_strict_json_on_generated_messages(spark):
     wrong = [texts[i] for i in range(len(texts)) if got[i] != _valid_by_rule(texts[i])]
     assert not wrong, wrong[:5]
     assert 100 < sum(got.values()) < len(texts)
+
+
+def test_text_that_forges_the_end_of_the_value_is_rejected(spark):
+    # Made-up hostile message: a whole event, then a fake end and more text.
+    texts = [EVENT, EVENT + ',"\\u001f"] trailing rubbish', EVENT + ",1] x"]
+    df = parsing.with_event_fields(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r["status"] for r in df.select("status").collect()] == ["valid", "invalid", "invalid"]

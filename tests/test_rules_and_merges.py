@@ -19,24 +19,21 @@ def _events(spark, rows):
 
 
 def test_click_view_flags(spark):
-    ev_df = _events(spark, [(12312312, 1, "127.0.0.1", "click"), (12312312, 1, "127.0.0.1", "view"),
+    ev_df = _events(spark, [(T0, 1000, "b", "click"), (T0, 1000, "b", "view"),
                             (1, 1, "a", "Click"), (1, 1, "a", " click"), (1, 1, "a", "purchase")])
     got = [(r["type"], r["click_count"], r["view_count"]) for r in ev.classify_events(ev_df).collect()]
     assert got == [("click", 1, 0), ("view", 0, 1), ("Click", 0, 1), (" click", 0, 1),
                    ("purchase", 0, 1)]
 
 
-def test_rules_on_stored_aggregates_unit_limits(spark):
-    # Aggregates as loaded rows, limits 10 / 3 / 1.
-    rows = [("127.0.0.1", 1, 1, 0, [1]), ("127.0.0.2", 2, 1, 1, [2, 3]), ("127.0.0.3", 11, 5, 5, [3]),
-            ("127.0.0.4", 5, 4, 1, [3]), ("127.0.0.5", 1, 1, 1, [1]), ("127.0.0.6", 1, 1, 1, [1]),
-            ("127.0.0.7", 1, 1, 1, [1])]
+def test_each_rule_alone_on_stored_aggregates(spark):
+    # One row just within and one just beyond each limit: 10 events, quotient 3, 10 categories.
+    rows = [("events-in", 10, 0, 10, [7]), ("events-out", 11, 0, 11, [7]), ("ratio-in", 8, 6, 2, [7]), ("ratio-out", 9, 8, 2, [7]),
+            ("no-views", 2, 2, 0, [7]), ("categories-in", 10, 0, 10, list(range(10))), ("categories-out", 10, 0, 10, list(range(11)))]
     df = spark.createDataFrame(rows, "ip string, event_count bigint, click_count bigint, "
                                      "view_count bigint, categories array<bigint>")
-    settings = DEFAULT.with_(category_limit=1)
     df = df.withColumn("category_count", F.size("categories"))
-    bots = {r["ip"] for r in df.where(rules.is_bot(settings)).collect()}
-    assert bots == {"127.0.0.1", "127.0.0.2", "127.0.0.3", "127.0.0.4"}
+    assert {r["ip"] for r in df.where(rules.is_bot(DEFAULT)).collect()} == {"events-out", "ratio-out", "no-views", "categories-out"}
 
 
 def test_rule_boundaries_from_events(spark):
@@ -84,12 +81,12 @@ def _partials(spark, rows):
 
 def test_merge_adds_counters_and_unites_sets(spark):
     ws, we = datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10)
-    rows = [("127.0.0.1", ws, we, 1, 1, 0, [2], 1), ("127.0.0.1", ws, we, 1, 0, 1, [1], 2),
-            ("127.0.0.1", ws, we, 1, 0, 1, [1], 2),  # a retried write: counted once
-            ("127.0.0.1", ws, we, 3, 1, 1, None, 3), ("127.0.0.1", ws, we, 0, 0, 0, [], 4)]
+    rows = [("x", ws, we, 7, 3, 4, [40, 20], 1), ("x", ws, we, 2, 2, 0, [30, 20], 2),
+            ("x", ws, we, 2, 2, 0, [30, 20], 2),  # a retried write: counted once
+            ("x", ws, we, 5, 0, 4, None, 3), ("x", ws, we, 0, 0, 0, [], 4)]
     m = partials.merged_windows(_partials(spark, rows)).first()
-    assert (m["event_count"], m["click_count"], m["view_count"]) == (5, 2, 2)
-    assert list(m["categories"]) == [1, 2] and m["partials"] == 4 and m["last_batch_id"] == 4
+    assert (m["event_count"], m["click_count"], m["view_count"]) == (14, 5, 8)
+    assert list(m["categories"]) == [20, 30, 40] and m["partials"] == 4 and m["last_batch_id"] == 4
 
 
 def test_merge_ignores_row_order_and_partitioning(spark, data_root):

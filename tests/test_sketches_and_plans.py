@@ -88,15 +88,3 @@ def test_audit_plan_has_no_sort_aggregate(spark, data_root):
     from botsieve.plans import files
     df = files.file_ingest_audit(spark, f"{data_root}/sf0.001")
     assert "SortAggregate" not in _plan(df)
-
-
-def test_spreading_a_shuffled_input_runs_no_job(spark, data_root):
-    from botsieve.operators.layout import spread_for_cores
-    from botsieve.sources import tables
-    from botsieve.sources.spool import earliest_landing
-    st = spark.sparkContext.statusTracker()
-    shuffled = earliest_landing(tables.log_lines(spark, f"{data_root}/sf0.001"))
-    before = len(st.getJobIdsForGroup(None))
-    out = spread_for_cores(shuffled)
-    assert len(st.getJobIdsForGroup(None)) == before
-    assert out is shuffled

@@ -86,13 +86,10 @@ def test_stored_records_stream_reads_a_single_file(spark, data_root):
     assert s.isStreaming and s.columns[:3] == ["topic", "partition", "offset"]
 
 
-def test_monitor_prints_untruncated(spark, capfd):
+def test_monitor_prints_untruncated(capsys):
     long_ip = "10.0.0." + "1" * 40
-    rows = [(long_ip, datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
-             1, 1, 0, [1], True)]
-    det.FanOut(tempfile.mkdtemp(prefix="monitor-"), monitor=True)(
-        spark.createDataFrame(rows, WINDOWS_SCHEMA), 0)
-    assert long_ip in capfd.readouterr().out
+    det.print_rows([(long_ip, 1, [1])])
+    assert long_ip in capsys.readouterr().out
 
 
 def test_processing_time_trigger(spark, data_root):
@@ -109,13 +106,47 @@ def test_processing_time_trigger(spark, data_root):
     assert spark.read.parquet(f"{root}/out/quarantine").count() > 0
 
 
-def test_set_writer_uses_each_sets_ttl(spark):
-    root = tempfile.mkdtemp(prefix="sets-")
+def test_set_writes_use_each_sets_ttl(spark):
     rows = [("10.0.0.1", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
              3, 3, 0, [1], True),
             ("10.0.0.2", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
              2, 1, 1, [1], False)]
-    batch = spark.createDataFrame(rows, WINDOWS_SCHEMA)
-    det.SetWriter(root, DEFAULT.with_(stat_ttl_s=600, bot_ttl_s=900))(batch, 3)
-    got = {(r["set_name"], r["ttl_s"]) for r in spark.read.parquet(f"{root}/sets").collect()}
-    assert got == {("statistics", 600), ("bots", 900)}
+    writes = det.set_writes_of(spark.createDataFrame(rows, WINDOWS_SCHEMA), DEFAULT.with_(stat_ttl_s=600, bot_ttl_s=900))
+    assert {(r["set_name"], r["ttl_s"]) for r in writes.collect()} == {("statistics", 600), ("bots", 900)}
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root):
+    from botsieve.streaming import jobs
+    root = tempfile.mkdtemp(prefix="folder-")
+    one = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{one}/log_messages.parquet").repartition(4).write.parquet(f"{root}/log_messages.parquet")
+    for job in (jobs.decoded_topic_stream, jobs.event_time_bot_windows, jobs.arrival_time_bot_sets):
+        a, b = job(spark, one), job(spark, root)
+        assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_arrival_window_over_many_batches_has_one_line(spark):
+    """Made-up messages: a window split over batches, and a partition that lags by an hour."""
+    root = tempfile.mkdtemp(prefix="arrival-")
+    at = datetime.datetime(2024, 3, 4, 12)
+    batches = [[(0, at, "click")], [(0, at + datetime.timedelta(hours=1), "view")],
+               [(1, at + datetime.timedelta(seconds=3), "view"), (1, at + datetime.timedelta(seconds=4), "view")]]
+    for n, batch in enumerate(batches):
+        rows = [("bot-logs", p, 10 * n + i, t, None, json.dumps(
+            {"unix_time": 1, "category_id": 5, "ip": "10.0.0.9", "type": kind}).encode()) for i, (p, t, kind) in enumerate(batch)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/in/part{n}")
+        os.utime(f"{root}/in/part{n}", (n, n))
+    source = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+    det.await_all(det.start_arrival_time_detector(source, f"{root}/out", f"{root}/ck"))
+    got = {(r["set_name"], r["member"]) for r in det.publish_arrival_sets(spark, f"{root}/out").collect()}
+    line = "ip: 10.0.0.9, event rate: {}, clickRate: {}, viewRate: {}, categories: 1"
+    assert got == {("statistics", line.format(3, 1, 2)), ("statistics", line.format(1, 0, 1))}
+
+
+def test_live_keys_equal_the_resolved_registry(spark, data_root):
+    from botsieve.streaming import jobs
+    rows = jobs.live_bot_keys(spark, f"{data_root}/sf0.001").orderBy("key", "written_at").collect()
+    latest = max(r["written_at"] for r in rows)
+    assert rows and all(not r["live"] or r["expires_at"] > latest - datetime.timedelta(seconds=600) for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a["key"] != b["key"] or b["written_at"] >= a["expires_at"]
