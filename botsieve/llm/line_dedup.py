@@ -110,15 +110,23 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(keys, ids)
 
 
+def _letter_counts(line: str) -> np.ndarray:
+    return np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 63, minlength=64)
+
+
 class LineMatcher:
-    """Matches lines, given as UTF-8, by edit distance."""
+    """Matches lines, given as UTF-8, by edit distance.
+
+    An edit changes two letter counts by one at most, so lines whose counts differ by more than
+    that are not compared.
+    """
 
     def __init__(self, held: list[bytes]):
         self._held = [x.decode() for x in held]
-        self._lengths = np.array([len(x) for x in self._held])
+        self._counts = np.stack([_letter_counts(x) for x in self._held])
 
     def near(self, item: bytes) -> np.ndarray:
-        return np.flatnonzero(np.abs(self._lengths - len(item.decode())) <= EDITS)
+        return np.flatnonzero(np.abs(self._counts - _letter_counts(item.decode())).sum(axis=1) <= 2 * EDITS)
 
     def confirm(self, place: int, item: bytes) -> bool:
         return distance_within(self._held[place], item.decode(), EDITS) <= EDITS
