@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from botsieve.session import shared_dir
 
 
+#: Links that one task handles in a round; a small graph needs no shuffle at all.
+LINKS_PER_TASK = 100_000
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -27,14 +31,15 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
-        both = links.union(links.select("b", "a")).toDF("a", "b")
+        tasks = 1 + now[0] // LINKS_PER_TASK
+        both = links.union(links.select("b", "a")).toDF("a", "b").coalesce(tasks)
         least = both.groupBy("a").agg(F.min("b").alias("least"))
         larger = (both.join(least, "a").where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
         # `larger` has every node's links to smaller ones only, so one more minimum per node suffices.
-        larger = larger.checkpoint()
+        larger = larger.coalesce(tasks).checkpoint()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         links = (larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .where("a <> b").union(least.select("a", "least")).distinct().checkpoint())
+                 .where("a <> b").union(least.select("a", "least")).coalesce(tasks).distinct().coalesce(tasks).checkpoint())
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.toDF("node", "component").union(roots)
