@@ -72,6 +72,7 @@ REPORTS = {
     "registry_live_counts": registry.registry_live_counts,
     "registry_churn": registry.registry_churn,
     "registry_export_rows": registry.registry_export_rows,
+    "screened_traffic": registry.screened_traffic,
     "set_expiry": registry.set_expiry,
     "set_lives": registry.set_lives,
 }

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.ordered import carry, time_bucket
+from botsieve.session import shared_dir
 
 
 def _expiry() -> Column:
@@ -63,3 +64,23 @@ def live_members(writes: DataFrame, as_of: Column, bucket_s: int = 3600) -> Data
     members = lives.select("set_name", "life_start_id", "member") \
         .join(live, ["set_name", "life_start_id"])
     return members.select("set_name", "member", "life_started_at", "expires_at").distinct()
+
+
+def life_members(writes: DataFrame) -> DataFrame:
+    """Distinct members of every life: ``set_name, life_started_at, member, expires_at, live``.
+
+    ``writes`` has ``set_name, member, written_at, ttl_s``. Writes of a set at one instant belong
+    to one life, so only a row for each instant is put in order. ``live`` says that the life
+    outlasts the latest write of all sets.
+    """
+    shared_dir(writes.sparkSession)
+    instants = writes.groupBy("set_name", "written_at").agg(F.max("ttl_s").alias("ttl_s")).select(
+        F.unix_micros("written_at").alias("write_id"), "set_name", F.lit("").alias("member"), "written_at", "ttl_s")
+    lives = with_lives(instants).select("set_name", "written_at", "life_started_at", "expires_after").checkpoint()
+    latest = lives.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    ends = lives.groupBy("set_name", "life_started_at").agg(F.max_by("expires_after", "written_at").alias("expires_at"))
+    return (writes.select("set_name", "written_at", "member")
+            .join(lives.select("set_name", "written_at", "life_started_at"), ["set_name", "written_at"])
+            .select("set_name", "life_started_at", "member").distinct()
+            .join(ends, ["set_name", "life_started_at"])
+            .withColumn("live", F.col("expires_at") > F.timestamp_micros(F.lit(latest).cast("long"))))

@@ -42,8 +42,9 @@ def backfill(spark: SparkSession, base_dir: str, out_dir: str,
         events, quarantined = files.split_parsed_lines(parsed)
         overwrite_partitions(files.window_stats_of_events(events, settings),
                              f"{out_dir}/window_stats", "event_date")
-        overwrite_partitions(quarantined.withColumn("landed_date", win.utc_date("landed_at")),
-                             f"{out_dir}/quarantine", "landed_date")
+        landed = win.utc_date("landed_at").alias("landed_date")
+        overwrite_partitions(quarantined.select("*", landed), f"{out_dir}/quarantine", "landed_date",
+                             covered=parsed.select(landed))
     finally:
         parsed.unpersist()
 

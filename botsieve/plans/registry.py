@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.operators import events as ev
 from botsieve.operators import registry as reg
 from botsieve.operators import sets
+from botsieve.operators.ordered import time_bucket
 from botsieve.settings import BOT_PREFIX, STAT_PREFIX
 from botsieve.sources import tables
 
@@ -167,3 +169,21 @@ def registry_address_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("ip").agg(number(1).alias("event_count"), number(2).alias("click_count"), number(3).alias("view_count"),
                                number(4).alias("category_count"), F.max(is_bot).alias("is_bot"),
                                F.max(F.when(is_bot, F.col("expires_at"))).alias("bot_until")))
+
+
+def screened_traffic(spark: SparkSession, base_dir: str, bucket_s: int = 3600) -> DataFrame:
+    """Each valid event with whether its address is a registered bot when it arrives, and since when.
+
+    Events meet registry entries by key and by the time buckets that an entry lives in, so a busy
+    address is split by time. Entries of one key never overlap: an event has one at most.
+    """
+    writes = tables.registry_writes(spark, base_dir).where(F.col("key").startswith(BOT_PREFIX))
+    last = F.timestamp_micros(F.unix_micros("expires_at") - 1)
+    bots = (reg.resolve_first_wins(writes).where(F.col("accepted") & (F.col("expires_at") > F.col("written_at")))
+            .select("key", F.col("written_at").alias("bot_since"), "expires_at",
+                    F.explode(F.sequence(time_bucket("written_at", bucket_s), time_bucket(last, bucket_s))).alias("bucket")))
+    events = (ev.valid_events(tables.log_messages(spark, base_dir))
+              .withColumn("key", F.concat(F.lit(BOT_PREFIX), "ip")).withColumn("bucket", time_bucket("arrival_ts", bucket_s)))
+    live = (F.col("bot_since") <= F.col("arrival_ts")) & (F.col("arrival_ts") < F.col("expires_at"))
+    return (events.join(bots, (events["key"] == bots["key"]) & (events["bucket"] == bots["bucket"]) & live, "left")
+            .select("partition", "offset", "arrival_ts", "ip", "category_id", "type", F.col("bot_since").isNotNull().alias("is_bot"), "bot_since"))

@@ -4,6 +4,8 @@ Set-if-absent is written as the fold it is: a recursive walk through each key's
 in order, carrying the expiry of the last accepted write.
 """
 
+from botsieve.plans.topic_sql import VALID_EVENTS_CTE
+
 FIRST_WINS_CTE = """
 w AS (
   SELECT write_id, key, value, written_at, ttl_s, epoch_us(written_at) AS t_us,
@@ -113,3 +115,10 @@ FROM lv JOIN last_life ll ON lv.set_name = ll.set_name AND lv.life = ll.life
 JOIN lives l ON l.set_name = lv.set_name AND l.life = lv.life
 WHERE (SELECT max(written_at) FROM set_writes) < l.expired_at
 """
+
+SCREENED_TRAFFIC_SQL = "WITH RECURSIVE " + FIRST_WINS_CTE + "," + VALID_EVENTS_CTE + """
+SELECT e."partition", e."offset", e.arrival_ts, e.ip, e.category_id, e."type",
+       r.key IS NOT NULL AS is_bot, r.written_at AS bot_since
+FROM ev e LEFT JOIN resolved r ON r.accepted AND r.key = 'bot_' || e.ip
+  AND r.written_at <= e.arrival_ts AND e.arrival_ts < r.expires_at
+"""

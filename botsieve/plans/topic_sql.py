@@ -306,3 +306,41 @@ SELECT (make_timestamp(1000000 * (unix_time - ((unix_time % 10) + 10) % 10)) AT
        max((mark_us - et_us) / 1000000.0) FILTER (WHERE et_us < mark_us) AS max_lateness_s
 FROM wm GROUP BY 1 HAVING count(*) FILTER (WHERE et_us < mark_us) > 0
 """
+
+LIVE_BOT_SETS_SQL = "WITH " + ARRIVAL_WINDOWS_CTE + """,
+lines AS (
+  SELECT ws_us // 1000000 + 10 AS t,
+         printf('ip: %s, event rate: %d, clickRate: %d, viewRate: %d, categories: %d',
+                ip, event_count, click_count, event_count - click_count,
+                len(categories[1:11])) AS member,
+         event_count > 10 OR (event_count - click_count) = 0
+           OR coalesce(click_count // nullif(event_count - click_count, 0) > 3, false)
+           OR len(categories[1:11]) > 10 AS is_bot
+  FROM aw
+),
+writes AS (
+  SELECT 'statistics' AS set_name, t, member FROM lines
+  UNION ALL SELECT 'bots', t, member FROM lines WHERE is_bot
+),
+marked AS (
+  SELECT set_name, t, CASE WHEN t < lag(t) OVER (PARTITION BY set_name ORDER BY t) + 600 THEN 0 ELSE 1 END AS starts
+  FROM (SELECT DISTINCT set_name, t FROM writes)
+),
+lives AS (SELECT set_name, t, sum(starts) OVER (PARTITION BY set_name ORDER BY t) AS life FROM marked),
+spans AS (SELECT set_name, life, min(t) AS first_t, max(t) + 600 AS end_t FROM lives GROUP BY 1, 2)
+SELECT DISTINCT set_name, make_timestamp(CAST(1000000 * first_t AS BIGINT)) AT TIME ZONE 'UTC' AS life_started_at, member,
+       make_timestamp(CAST(1000000 * end_t AS BIGINT)) AT TIME ZONE 'UTC' AS expires_at,
+       end_t > (SELECT max(t) FROM writes) AS live
+FROM writes JOIN lives USING (set_name, t) JOIN spans USING (set_name, life)
+"""
+
+LATE_ROWS_BY_BATCH_SQL = "WITH " + VALID_EVENTS_CTE + """,
+hours AS (SELECT DISTINCT epoch_us(arrival_ts) // 3600000000 AS h FROM checked),
+timed AS (SELECT epoch_us(arrival_ts) // 3600000000 AS h, unix_time AS t FROM ev),
+latest AS (SELECT h, max(t) AS t FROM hours LEFT JOIN timed USING (h) GROUP BY h),
+marks AS (SELECT h, max(t) OVER (ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10 AS mark FROM latest)
+SELECT make_timestamp(h * 3600000000) AT TIME ZONE 'UTC' AS batch_start,
+       make_timestamp(mark * 1000000) AT TIME ZONE 'UTC' AS watermark, count(t) AS events,
+       count(CASE WHEN t - ((t % 10) + 10) % 10 + 10 <= mark THEN 1 END) AS dropped_events
+FROM marks LEFT JOIN timed USING (h) GROUP BY h, mark
+"""

@@ -1,5 +1,6 @@
 """Spool ingestion, backfill and compaction jobs, registry state upserts and the store writer."""
 
+import datetime
 import glob
 import json
 import os
@@ -76,6 +77,23 @@ def test_backfill_rerun_replaces_days(spark, data_root):
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
+def test_backfill_rerun_empties_days_whose_lines_were_mended(spark):
+    out, base = tempfile.mkdtemp(prefix="mended-"), tempfile.mkdtemp(prefix="mended-in-")
+    good = '{"unix_time": 1, "category_id": 2, "ip": "a", "type": "view"}'
+
+    def land(*lines):
+        rows = [("a.log", i, line, datetime.datetime(2024, 3, day)) for i, (line, day) in enumerate(lines)]
+        rows = [(f"{d.day}.log", i, line, d) for _, i, line, d in rows]
+        spark.createDataFrame(rows, "file_name string, line_no bigint, value string, landed_at timestamp") \
+            .write.mode("overwrite").parquet(f"{base}/log_lines.parquet")
+        maintenance.backfill(spark, base, out)
+        return sorted(r["value"] for r in spark.read.parquet(f"{out}/quarantine").collect())
+
+    assert land(("broken", 4), ("worse", 5)) == ["broken", "worse"]
+    # The first line was mended; the second day isn't part of the rerun.
+    assert land((good, 4)) == ["worse"]
+
+
 def test_compaction_merges_in_any_number_of_runs(spark, data_root):
     base = f"{data_root}/odd"
     stats = tables.window_stats(spark, base)

@@ -57,6 +57,9 @@ CASES = {
     "registry_live_counts": (registry.registry_live_counts, registry_sql.REGISTRY_LIVE_COUNTS_SQL),
     "set_lives": (registry.set_lives, registry_sql.SET_LIVES_SQL),
     "set_expiry": (registry.set_expiry, registry_sql.SET_EXPIRY_SQL),
+    "screened_traffic": (registry.screened_traffic, registry_sql.SCREENED_TRAFFIC_SQL),
+    "live_bot_sets": (jobs.live_bot_sets, topic_sql.LIVE_BOT_SETS_SQL),
+    "late_rows_by_batch": (jobs.late_rows_by_batch, topic_sql.LATE_ROWS_BY_BATCH_SQL),
     "registry_churn": (registry.registry_churn, registry_sql.REGISTRY_CHURN_SQL),
 }
 

@@ -15,10 +15,10 @@ from botsieve.streaming.jobs import WINDOWS_SCHEMA, late_rows_per_batch
 SCHEMA = "topic string, partition int, offset bigint, arrival_ts timestamp, msg_key binary, value binary"
 
 
-def _write_files(spark, folder, groups):
+def _write_files(spark, folder, groups, first=0):
     """One Parquet file per group of event times, written in order."""
     offset = 0
-    for n, times in enumerate(groups):
+    for n, times in enumerate(groups, first):
         rows = []
         for t in times:
             offset += 1
@@ -55,6 +55,15 @@ def test_late_rows_dropped_and_windows_emitted_once(spark):
     assert again.count() == out.count()
 
 
+def test_restart_with_new_files_emits_each_window_once(spark):
+    root = tempfile.mkdtemp(prefix="restart-")
+    _run(spark, _write_files(spark, f"{root}/in", [[1, 5], [25]]), f"{root}/run")
+    _run(spark, _write_files(spark, f"{root}/in", [[28, 45], [65]], first=2), f"{root}/run")
+    out = det.read_outputs(spark, f"{root}/run/out", "windows", WINDOWS_SCHEMA)
+    got = sorted((int(r["window_start"].replace(tzinfo=datetime.timezone.utc).timestamp()), r["event_count"]) for r in out.collect())
+    assert got == [(0, 2), (20, 2), (40, 1)]
+
+
 def test_retried_batch_replaces_its_output(spark):
     root = tempfile.mkdtemp(prefix="fanout-")
     rows = [("10.0.0.1", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
