@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def letter_masks(pattern: str) -> dict[str, int]:
-    """For each letter of a pattern, a number with the bits of its places set."""
+
+def letter_masks(pattern: Sequence[str]) -> dict[str, int]:
+    """For each letter (or word) of a pattern, a number with the bits of its places set."""
     masks: dict[str, int] = {}
     for i, c in enumerate(pattern):
         masks[c] = masks.get(c, 0) | 1 << i
@@ -38,8 +40,8 @@ def best_match(masks: dict[str, int], length: int, text: str, most: int) -> int:
     return best
 
 
-def distance_within(a: str, b: str, most: int) -> int:
-    """Edit distance between two texts; ``most + 1`` if above ``most``.
+def distance_within(a: Sequence[str], b: Sequence[str], most: int) -> int:
+    """Edit distance between two texts, or lists of words; ``most + 1`` if above ``most``.
 
     The same steps as above on a band of ``2 * most + 1`` rows around the diagonal, which moves
     down a row with each character of ``b``; so the numbers stay small however long the texts are.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +13,19 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.edit_distance import distance_within
 from botsieve.llm.families import confirmed_classes
+from botsieve.llm.shingles import mix
 from botsieve.session import shared_dir
 
-#: Lines within so many edits are the same line.
+#: Lines within so many edits of characters are the same line.
 EDITS = 2
+#: So are lines with one word put in, taken out or replaced for each so many words of the shorter
+#: one; that is about six edits for each hundred characters.
+WORDS_PER_EDIT = 16
+#: Words in a row that a line is indexed by. Of 16 words, 8 stay together whichever one is changed.
+GRAM_WORDS = 8
+_GRAM = mix(np.arange(1, GRAM_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Letters of scripts without spaces between words, each a word of its own here.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\U0003ffff]")
 #: Shorter lines, such as headings and list items, may repeat.
 LEAST_CHARS = 40
 #: Index entries that one task brings together.
@@ -54,18 +64,66 @@ def segment_keys(line: str) -> list[int]:
     return list(keys)
 
 
+def words_of(line: str) -> list[str]:
+    """The words of a line, with the marks that touch them."""
+    return (line if line.isascii() else _UNSPACED.sub(r" \g<0> ", line)).split()
+
+
+def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of eight words in a row, and the place in ``lines`` of the line that each is from.
+
+    Lines within the threshold for words share at least one: in a line of n words, k changed ones
+    leave (n - k) / (k + 1) words in a row untouched somewhere. Of the hashes in each stretch of
+    that length the smallest is a key. It is the same in both lines, and also if the stretches of
+    one are shorter.
+    """
+    words = [words_of(s) for s in lines]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    edits = sizes // WORDS_PER_EDIT
+    spans = np.where(edits > 0, -(-(sizes - edits) // (edits + 1)) - GRAM_WORDS + 1, 0)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for ws in words for w in ws), np.uint64, sizes.sum())
+    keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    n = len(hashes) - GRAM_WORDS + 1
+    if n > 0:
+        place = np.repeat(np.arange(len(lines)), sizes)
+        left = np.cumsum(sizes)[place] - np.arange(len(hashes))  # words from here to the line's end
+        grams = mix(sum(hashes[i:i + n] * _GRAM[i] for i in range(GRAM_WORDS)))
+        least, own = grams, np.where(left >= spans[place] + GRAM_WORDS - 1, spans[place], 0)
+        for span in range(1, spans.max() + 1):
+            if span > 1:
+                least = np.minimum(least[:-1], grams[span - 1:])
+            at = np.flatnonzero(own[:len(least)] == span)
+            at = at[np.concatenate([[True], (least[at[1:]] != least[at[:-1]]) | (place[at[1:]] != place[at[:-1]])])[:len(at)]]
+            keys.append(least[at])
+            places.append(place[at])
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def same_line(a: str, b: str) -> bool:
+    """Whether two lines are within the threshold for characters or that for words."""
+    if distance_within(a, b, EDITS) <= EDITS:
+        return True
+    a, b = words_of(a), words_of(b)
+    edits = min(len(a), len(b)) // WORDS_PER_EDIT
+    return edits > 0 and distance_within(a, b, edits) <= edits
+
+
 def _entries(parts: int):
     """Index entries of each batch, packed by the part of their key: (part, keys, ids)."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = {line_id(s): s for text in batch.column(0).to_pylist() for _, s in lines_of(text)}
             own = [segment_keys(s) for s in lines.values()]
-            keys = np.fromiter((k for ks in own for k in ks), np.uint64)
-            ids = np.repeat(np.fromiter(lines, np.int64, len(lines)), [len(ks) for ks in own])
+            keys, places = word_keys(list(lines.values()))
+            keys = np.concatenate([np.fromiter((k for ks in own for k in ks), np.uint64), keys])
+            ids = np.fromiter(lines, np.int64, len(lines))
+            ids = np.concatenate([np.repeat(ids, [len(ks) for ks in own]), ids[places]])
             # Of the lines that share a key only the first keeps it. The others meet it under a
             # key of its own, so that a very common segment is one entry for each batch.
             order = np.lexsort((ids, keys))
             keys, ids = keys[order], ids[order]
+            once = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])[:len(keys)]
+            keys, ids = keys[once], ids[once]
             new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
             first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
             stars = np.unique(np.stack([first[~new], ids[~new]], axis=1), axis=0)
@@ -114,22 +172,32 @@ def _letter_counts(line: str) -> np.ndarray:
     return np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 63, minlength=64)
 
 
+def _word_counts(line: str) -> np.ndarray:
+    return np.bincount([xxhash.xxh3_64_intdigest(w) & 63 for w in words_of(line)], minlength=64)
+
+
 class LineMatcher:
     """Matches lines, given as UTF-8, by edit distance.
 
-    An edit changes two letter counts by one at most, so lines whose counts differ by more than
-    that are not compared.
+    An edit changes two counts, of letters or of words, by one at most, so lines whose counts
+    differ by more than that are not compared.
     """
 
     def __init__(self, held: list[bytes]):
         self._held = [x.decode() for x in held]
-        self._counts = np.stack([_letter_counts(x) for x in self._held])
+        self._letters = np.stack([_letter_counts(x) for x in self._held])
+        self._words = np.stack([_word_counts(x) for x in self._held])
+        self._lengths = self._words.sum(axis=1)
 
     def near(self, item: bytes) -> np.ndarray:
-        return np.flatnonzero(np.abs(self._counts - _letter_counts(item.decode())).sum(axis=1) <= 2 * EDITS)
+        line = item.decode()
+        words = _word_counts(line)
+        edits = np.minimum(self._lengths, words.sum()) // WORDS_PER_EDIT
+        return np.flatnonzero((np.abs(self._letters - _letter_counts(line)).sum(axis=1) <= 2 * EDITS)
+                              | (np.abs(self._words - words).sum(axis=1) <= 2 * edits))
 
     def confirm(self, place: int, item: bytes) -> bool:
-        return distance_within(self._held[place], item.decode(), EDITS) <= EDITS
+        return same_line(self._held[place], item.decode())
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,14 +207,15 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_classes(texts: DataFrame) -> DataFrame:
-    """(id, component) for the distinct lines of ``text`` that are within two edits of others.
+    """(id, component) for the distinct lines of ``text`` that are nearly the same as others (``same_line``).
 
     An id is a line's hash (``line_id``); the component is the smallest one that links lead to.
     """
     spark = texts.sparkSession
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # A line has about 15 entries and, as it counts, 40 characters at least.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 15 * chars // LEAST_CHARS // ENTRIES_PER_PART)
+    # A line has about 15 entries and, as it counts, 40 characters at least. Its words add up to one
+    # entry for each four characters at most, or nearly so.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (15 * chars // LEAST_CHARS + chars // 4) // ENTRIES_PER_PART)
     entries = texts.select("text").mapInArrow(_entries(parts), "part long, keys binary, ids binary")
     spread = F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))
     stars = entries.repartition(parts, spread).sortWithinPartitions("part").mapInArrow(_stars, "leader long, id long")
@@ -154,8 +223,10 @@ def line_classes(texts: DataFrame) -> DataFrame:
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without lines that occur, but for up to two edits, earlier in the corpus.
+    """``docs`` without lines that occur, but for small changes, earlier in the corpus.
 
+    Such changes are up to two edits of characters, or one word put in, taken out or replaced for
+    each 16 words of the shorter line.
     Of each class of such lines the first one stays: the one in the document with the smallest
     ``doc_id``, nearest its beginning. Lines of fewer than 40 characters all stay, white space at
     either end of a line doesn't count. Adds ``n_lines`` and ``dropped_lines``, the numbers, from 0,

@@ -85,6 +85,19 @@ def test_lines_that_stand_earlier_go(spark):
     assert got == {1: (f"{line}!\nend", []), 2: ("a\nb", [1]), 3: (f"{line} and a lot more text", [0]), 4: ("a", [])}
 
 
+def test_long_lines_with_a_replaced_word_in_16_go(spark):
+    rng = random.Random(2)
+    base = words(rng, 50)
+    near, far = list(base), list(base)
+    for at in (12, 25, 37):
+        near[at] = far[at] = "replacement"
+    far[49] = "replacement"
+    docs = [(1, " ".join(base), "en"), (2, " ".join(near), "en"), (3, " ".join(words(rng, 50)), "en")]
+    dropped = lambda docs: {r["doc_id"]: r["dropped_lines"] for r in line_dedup.deduplicate_lines(table(spark, docs)).collect()}
+    assert dropped(docs) == {1: [], 2: [0], 3: []}
+    assert dropped([docs[0], (2, " ".join(far), "en")]) == {1: [], 2: []}
+
+
 def test_fingerprints_add_up_and_follow_edits(spark, documents):
     docs = [d for d in documents if d[0] is not None] + [(1000, "p one.\np two.\nlast", "en"), (1001, "last\np two.\np one.", "en")]
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(table(spark, docs)).collect()}

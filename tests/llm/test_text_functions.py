@@ -53,6 +53,19 @@ def test_lines_within_the_threshold_share_a_segment_key():
         assert set(line_dedup.segment_keys(a)) & set(line_dedup.segment_keys(edited(a, line_dedup.EDITS, rng)))
 
 
+def test_lines_within_the_threshold_for_words_share_a_key():
+    rng = random.Random(5)
+    for _ in range(1000):
+        a = [str(rng.randrange(10**6)) for _ in range(rng.randint(16, 150))]
+        b = list(a)
+        for _ in range(len(a) // line_dedup.WORDS_PER_EDIT):
+            at = rng.randrange(len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"]])
+        keys, places = line_dedup.word_keys([" ".join(a), "short", " ".join(b)])
+        if min(len(a), len(b)) // line_dedup.WORDS_PER_EDIT == len(a) // line_dedup.WORDS_PER_EDIT:
+            assert line_dedup.same_line(" ".join(a), " ".join(b)) and set(keys[places == 0]) & set(keys[places == 2])
+
+
 def test_items_are_found_within_their_budget():
     rng = random.Random(3)
     item = "the quick brown fox jumps over the lazy dog and then it runs far away from here"
