@@ -16,7 +16,7 @@ from botsieve.llm.families import confirmed_classes
 from botsieve.llm.shingles import mix
 from botsieve.session import shared_dir
 
-#: Lines within so many edits of characters are the same line.
+#: Lines within so many edits of characters are the same line; shorter ones have fewer (``edits_of``).
 EDITS = 2
 #: So are lines with one word put in, taken out or replaced for each so many words of the shorter
 #: one; that is about six edits for each hundred characters.
@@ -26,8 +26,8 @@ GRAM_WORDS = 8
 _GRAM = mix(np.arange(1, GRAM_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Letters of scripts without spaces between words, each a word of its own here.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\U0003ffff]")
-#: Shorter lines, such as headings and list items, may repeat.
-LEAST_CHARS = 40
+#: Shorter lines, such as brackets, numbers and single words, repeat by chance and stay.
+LEAST_CHARS = 8
 #: Index entries that one task brings together.
 ENTRIES_PER_PART = 4_000_000
 
@@ -42,23 +42,31 @@ def lines_of(text: str | None) -> list[tuple[int, str]]:
     return [(i, s) for i, line in enumerate((text or "").split("\n")) if len(s := line.strip()) >= LEAST_CHARS]
 
 
+def edits_of(chars: int) -> int:
+    """Edits of characters allowed if the shorter of two lines has so many characters."""
+    return min(EDITS, chars // 19)
+
+
 def segment_keys(line: str) -> list[int]:
     """Hashes under which a line is indexed and under which it looks for others.
 
-    A line of n characters is cut into ``EDITS + 1`` segments. A line within the edit threshold has
+    A line that may have k edits is cut into k + 1 segments. A line within the edit threshold has
     at least one of them unchanged, and near its place: where it may start follows from the two
     lengths and the edits that can lie on either side. So a line is indexed by its own segments,
-    with its length, and probes for those of lines up to ``EDITS`` shorter and of its own length.
+    with its length, and probes for those of lines up to k shorter and of its own length. Lines
+    that may have no edits need no key, as equal lines have the same id.
     """
     keys, n = set(), len(line)
     for length in range(n - EDITS, n + 1):
-        longer = n - length
-        for i in range(EDITS + 1):
-            start, end = length * i // (EDITS + 1), length * (i + 1) // (EDITS + 1)
+        longer, edits = n - length, edits_of(length)
+        if not edits or longer > edits:
+            continue
+        for i in range(edits + 1):
+            start, end = length * i // (edits + 1), length * (i + 1) // (edits + 1)
             # i edits at most lie before the segment if it is the first unchanged one, and
-            # EDITS - i after it, counted against the difference in length.
-            least = max(0, start - i, start + longer - (EDITS - i))
-            most = min(n - (end - start), start + i, start + longer + (EDITS - i))
+            # edits - i after it, counted against the difference in length.
+            least = max(0, start - i, start + longer - (edits - i))
+            most = min(n - (end - start), start + i, start + longer + (edits - i))
             for at in range(least, most + 1):
                 keys.add(xxhash.xxh3_64_intdigest(line[at:at + end - start], seed=length * (EDITS + 1) + i))
     return list(keys)
@@ -101,7 +109,8 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def same_line(a: str, b: str) -> bool:
     """Whether two lines are within the threshold for characters or that for words."""
-    if distance_within(a, b, EDITS) <= EDITS:
+    edits = edits_of(min(len(a), len(b)))
+    if distance_within(a, b, edits) <= edits:
         return True
     a, b = words_of(a), words_of(b)
     edits = min(len(a), len(b)) // WORDS_PER_EDIT
@@ -213,9 +222,9 @@ def line_classes(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    # A line has about 15 entries and, as it counts, 40 characters at least. Its words add up to one
+    # A line has about 15 entries if it has 40 characters or more, and in proportion fewer if not. Its words add up to one
     # entry for each four characters at most, or nearly so.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (15 * chars // LEAST_CHARS + chars // 4) // ENTRIES_PER_PART)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (15 * chars // 40 + chars // 4) // ENTRIES_PER_PART)
     entries = texts.select("text").mapInArrow(_entries(parts), "part long, keys binary, ids binary")
     spread = F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))
     stars = entries.repartition(parts, spread).sortWithinPartitions("part").mapInArrow(_stars, "leader long, id long")
@@ -225,10 +234,11 @@ def line_classes(texts: DataFrame) -> DataFrame:
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that occur, but for small changes, earlier in the corpus.
 
-    Such changes are up to two edits of characters, or one word put in, taken out or replaced for
+    Such changes are up to two edits of characters (one in lines under 38 characters, none in those
+    under 19), or one word put in, taken out or replaced for
     each 16 words of the shorter line.
     Of each class of such lines the first one stays: the one in the document with the smallest
-    ``doc_id``, nearest its beginning. Lines of fewer than 40 characters all stay, white space at
+    ``doc_id``, nearest its beginning. Lines of fewer than 8 characters all stay, white space at
     either end of a line doesn't count. Adds ``n_lines`` and ``dropped_lines``, the numbers, from 0,
     of the lines that went; such columns of ``docs`` are replaced. Null texts stay null. Rows
     without an id stay as they are; rows that repeat an id lose the same lines.

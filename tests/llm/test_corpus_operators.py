@@ -85,6 +85,13 @@ def test_lines_that_stand_earlier_go(spark):
     assert got == {1: (f"{line}!\nend", []), 2: ("a\nb", [1]), 3: (f"{line} and a lot more text", [0]), 4: ("a", [])}
 
 
+def test_short_boilerplate_goes(spark):
+    docs = [(1, "All rights reserved.\nSome licence, version 4.0.\n}\nPage 1 of 20", "en"),
+            (2, "All rights reserved.\nSome licence, version 3.0.\n}\nPage 2 of 20", "en")]
+    got = {r["doc_id"]: r["dropped_lines"] for r in line_dedup.deduplicate_lines(table(spark, docs)).collect()}
+    assert got == {1: [], 2: [0, 1]}
+
+
 def test_long_lines_with_a_replaced_word_in_16_go(spark):
     rng = random.Random(2)
     base = words(rng, 50)

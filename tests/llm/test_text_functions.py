@@ -51,6 +51,8 @@ def test_lines_within_the_threshold_share_a_segment_key():
     for _ in range(2000):
         a = "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(40, 60)))
         assert set(line_dedup.segment_keys(a)) & set(line_dedup.segment_keys(edited(a, line_dedup.EDITS, rng)))
+        a = a[:rng.randint(21, 39)]
+        assert set(line_dedup.segment_keys(a)) & set(line_dedup.segment_keys(edited(a, 1, rng)))
 
 
 def test_lines_within_the_threshold_for_words_share_a_key():
