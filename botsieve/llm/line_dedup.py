@@ -28,6 +28,8 @@ _GRAM = mix(np.arange(1, GRAM_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\U0003ffff]")
 #: Shorter lines, such as brackets, numbers and single words, repeat by chance and stay.
 LEAST_CHARS = 8
+#: Characters of lines that a task indexes at a time; a longer line is indexed alone.
+SLICE_CHARS = 2_000_000
 #: Index entries that one task brings together.
 ENTRIES_PER_PART = 4_000_000
 
@@ -42,13 +44,24 @@ def lines_of(text: str | None) -> list[tuple[int, str]]:
     return [(i, s) for i, line in enumerate((text or "").split("\n")) if len(s := line.strip()) >= LEAST_CHARS]
 
 
-def edits_of(chars: int) -> int:
-    """Edits of characters allowed if the shorter of two lines has so many characters."""
-    return min(EDITS, chars // 19)
+def edits_of(chars):
+    """Edits of characters allowed if the shorter of two lines has so many characters; takes arrays too."""
+    return np.minimum(EDITS, chars // 19)
 
 
-def segment_keys(line: str) -> list[int]:
-    """Hashes under which a line is indexed and under which it looks for others.
+#: Factor of a place in a rolling hash, and its inverse, which moves a stretch back to the beginning.
+_STEP = int(mix(np.array([1 << 50], np.uint64))[0]) | 1
+_BACK = pow(_STEP, -1, 1 << 64)
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    powers = np.full(n + 1, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def segment_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under which lines are indexed and look for others, and the place in ``lines`` that each is from.
 
     A line that may have k edits is cut into k + 1 segments. A line within the edit threshold has
     at least one of them unchanged, and near its place: where it may start follows from the two
@@ -56,20 +69,30 @@ def segment_keys(line: str) -> list[int]:
     with its length, and probes for those of lines up to k shorter and of its own length. Lines
     that may have no edits need no key, as equal lines have the same id.
     """
-    keys, n = set(), len(line)
-    for length in range(n - EDITS, n + 1):
-        longer, edits = n - length, edits_of(length)
-        if not edits or longer > edits:
-            continue
-        for i in range(edits + 1):
+    letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    n = np.fromiter(map(len, lines), np.int64, len(lines))
+    begin = np.cumsum(n) - n
+    # Any stretch's hash is a difference of two sums, whatever line it lies in.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(letters + np.uint64(1)) * _powers(_STEP, len(letters))[:-1])])
+    back = _powers(_BACK, len(letters))
+    keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for longer in range(EDITS + 1):
+        length = n - longer
+        edits = np.where(length > 0, edits_of(length), 0)
+        for i in range(EDITS + 1):
             start, end = length * i // (edits + 1), length * (i + 1) // (edits + 1)
             # i edits at most lie before the segment if it is the first unchanged one, and
             # edits - i after it, counted against the difference in length.
-            least = max(0, start - i, start + longer - (edits - i))
-            most = min(n - (end - start), start + i, start + longer + (edits - i))
-            for at in range(least, most + 1):
-                keys.add(xxhash.xxh3_64_intdigest(line[at:at + end - start], seed=length * (EDITS + 1) + i))
-    return list(keys)
+            least = np.maximum(np.maximum(0, start - i), start + longer - (edits - i))
+            most = np.minimum(np.minimum(n - (end - start), start + i), start + longer + (edits - i))
+            most[(edits == 0) | (longer > edits) | (i > edits)] = -1
+            for shift in range(2 * EDITS + 1):
+                own = np.flatnonzero(least + shift <= most)
+                at = begin[own] + least[own] + shift
+                stretch = (sums[at + end[own] - start[own]] - sums[at]) * back[at]
+                keys.append(mix(stretch ^ mix((length[own] * (EDITS + 1) + i).astype(np.uint64))))
+                places.append(own)
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def words_of(line: str) -> list[str]:
@@ -109,7 +132,7 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def same_line(a: str, b: str) -> bool:
     """Whether two lines are within the threshold for characters or that for words."""
-    edits = edits_of(min(len(a), len(b)))
+    edits = int(edits_of(min(len(a), len(b))))
     if distance_within(a, b, edits) <= edits:
         return True
     a, b = words_of(a), words_of(b)
@@ -117,18 +140,30 @@ def same_line(a: str, b: str) -> bool:
     return edits > 0 and distance_within(a, b, edits) <= edits
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
+    """The distinct lines of the texts by id, so many at a time as memory allows."""
+    lines, chars = {}, 0
+    for batch in batches:
+        for text in batch.column(0):
+            for _, line in lines_of(text.as_py()):
+                lines[line_id(line)] = line
+                chars += len(line)
+                if chars >= SLICE_CHARS:
+                    yield lines
+                    lines, chars = {}, 0
+    if lines:
+        yield lines
+
+
 def _entries(parts: int):
-    """Index entries of each batch, packed by the part of their key: (part, keys, ids)."""
+    """Index entries of each slice of lines, packed by the part of their key: (part, keys, ids)."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = {line_id(s): s for text in batch.column(0).to_pylist() for _, s in lines_of(text)}
-            own = [segment_keys(s) for s in lines.values()]
-            keys, places = word_keys(list(lines.values()))
-            keys = np.concatenate([np.fromiter((k for ks in own for k in ks), np.uint64), keys])
-            ids = np.fromiter(lines, np.int64, len(lines))
-            ids = np.concatenate([np.repeat(ids, [len(ks) for ks in own]), ids[places]])
+        for lines in _slices(batches):
+            texts = list(lines.values())
+            keys, places = (np.concatenate(x) for x in zip(segment_keys(texts), word_keys(texts)))
+            ids = np.fromiter(lines, np.int64, len(lines))[places]
             # Of the lines that share a key only the first keeps it. The others meet it under a
-            # key of its own, so that a very common segment is one entry for each batch.
+            # key of its own, so that a very common segment is one entry for each slice.
             order = np.lexsort((ids, keys))
             keys, ids = keys[order], ids[order]
             once = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])[:len(keys)]
@@ -210,8 +245,7 @@ class LineMatcher:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = {line_id(s): s for text in batch.column(0).to_pylist() for _, s in lines_of(text)}
+    for lines in _slices(batches):
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array([s.encode() for s in lines.values()], pa.binary())], names=["id", "item"])
 
 

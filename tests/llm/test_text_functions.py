@@ -50,9 +50,10 @@ def test_lines_within_the_threshold_share_a_segment_key():
     rng = random.Random(2)
     for _ in range(2000):
         a = "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(40, 60)))
-        assert set(line_dedup.segment_keys(a)) & set(line_dedup.segment_keys(edited(a, line_dedup.EDITS, rng)))
-        a = a[:rng.randint(21, 39)]
-        assert set(line_dedup.segment_keys(a)) & set(line_dedup.segment_keys(edited(a, 1, rng)))
+        b = a[:rng.randint(21, 39)]
+        keys, places = line_dedup.segment_keys([a, "é", edited(a, line_dedup.EDITS, rng), b, edited(b, 1, rng)])
+        own = [set(keys[places == i]) for i in range(5)]
+        assert own[0] & own[2] and own[3] & own[4] and not own[1]
 
 
 def test_lines_within_the_threshold_for_words_share_a_key():
