@@ -14,23 +14,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.functions.cleaning import clean_line
 from botsieve.settings import TOPIC
-from botsieve.sources.spool import read_spool_stream
+from botsieve.sources.spool import number_lines, read_spool_stream
 from botsieve.sources.topic import publish_to_broker
 
 
 def topic_records_of(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, topic, msg_key, value) records of landed lines."""
-    return lines.select("file_name", "line_no", F.lit(TOPIC).alias("topic"),
-                        F.lit(None).cast("binary").alias("msg_key"),
-                        clean_line("value").cast("binary").alias("value"))
+    """Landed lines with their columns and, in place of ``value``, the topic record that each becomes."""
+    return lines.withColumns({"topic": F.lit(TOPIC), "msg_key": F.lit(None).cast("binary"), "value": clean_line("value").cast("binary")})
 
 
 def start_ingest_to_table(spark: SparkSession, spool_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int = 100, glob: str | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Ingest landed files into a Parquet table of topic records (for replay or audit)."""
-    records = topic_records_of(read_spool_stream(spark, spool_dir, max_files_per_trigger, glob))
-    return (records.writeStream.format("parquet").option("path", out_dir)
+    """Ingest landed files into a Parquet table of topic records (for replay or audit).
+
+    Each batch has a folder of its own, which a repeated batch replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (topic_records_of(number_lines(batch)).select("file_name", "line_no", "topic", "msg_key", "value")
+         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+
+    return (read_spool_stream(spark, spool_dir, max_files_per_trigger, glob).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True})).start())
 

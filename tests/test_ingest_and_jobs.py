@@ -66,6 +66,26 @@ def test_spool_batch_reader_keeps_lines(spark):
     assert [r["value"] for r in rows] == FILE_A
 
 
+def test_a_large_file_is_read_by_many_tasks(spark):
+    """Made-up lines of all lengths, some of them empty or with a carriage return."""
+    root = tempfile.mkdtemp(prefix="spool-")
+    os.makedirs(f"{root}/spool")
+    lines = ["x" * (i * i % 97) + ("\r" if i % 7 == 0 else "") for i in range(20_000)]
+    _land(f"{root}/spool", "large.json", lines + [""], 100)
+    _land(f"{root}/spool", "small.json", FILE_A, 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = read_spool_batch(spark, f"{root}/spool")
+        got = {(os.path.basename(r["file_name"]), r["line_no"]): r["value"] for r in read.collect()}
+        assert got == {(name, i): line for name, own in (("large.json", lines), ("small.json", FILE_A)) for i, line in enumerate(own, 1)}
+        start_ingest_to_table(spark, f"{root}/spool", f"{root}/out", f"{root}/ck").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    out = spark.read.parquet(f"{root}/out")
+    numbers = [r["line_no"] for r in out.where("file_name like '%large.json'").orderBy("line_no").collect()]
+    assert numbers == list(range(1, 20_001)) and out.select(F.input_file_name()).distinct().count() > 4
+
+
 def test_backfill_rerun_replaces_days(spark, data_root):
     out = tempfile.mkdtemp(prefix="backfill-")
     base = f"{data_root}/sf0.001"

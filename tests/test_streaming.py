@@ -5,10 +5,13 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from botsieve.operators import sets
 from botsieve.settings import DEFAULT
 from botsieve.sources.topic import stored_records_stream
+from botsieve.streaming import arrival
 from botsieve.streaming import detector as det
 from botsieve.streaming.jobs import WINDOWS_SCHEMA, late_rows_per_batch
 
@@ -120,7 +123,7 @@ def test_set_writes_use_each_sets_ttl(spark):
              3, 3, 0, [1], True),
             ("10.0.0.2", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
              2, 1, 1, [1], False)]
-    writes = det.set_writes_of(spark.createDataFrame(rows, WINDOWS_SCHEMA), DEFAULT.with_(stat_ttl_s=600, bot_ttl_s=900))
+    writes = arrival.set_writes_of(spark.createDataFrame(rows, WINDOWS_SCHEMA), DEFAULT.with_(stat_ttl_s=600, bot_ttl_s=900))
     assert {(r["set_name"], r["ttl_s"]) for r in writes.collect()} == {("statistics", 600), ("bots", 900)}
 
 
@@ -134,22 +137,60 @@ def test_streams_read_tables_stored_as_folders(spark, data_root):
         assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_arrival_window_over_many_batches_has_one_line(spark):
-    """Made-up messages: a window split over batches, and a partition that lags by an hour."""
+def _land_messages(spark, folder, n, batch):
+    """Made-up messages (partition, arrival, type) as the n-th file of a topic."""
+    rows = [("bot-logs", p, 10 * n + i, t, None, json.dumps(
+        {"unix_time": 1, "category_id": 5, "ip": "10.0.0.9", "type": kind}).encode()) for i, (p, t, kind) in enumerate(batch)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/part{n}")
+    os.utime(f"{folder}/part{n}", (n, n))
+
+
+def test_arrival_windows_are_published_once_all_partitions_passed_them(spark):
+    """A window split over batches and restarts, and a partition that lags by an hour."""
     root = tempfile.mkdtemp(prefix="arrival-")
-    at = datetime.datetime(2024, 3, 4, 12)
-    batches = [[(0, at, "click")], [(0, at + datetime.timedelta(hours=1), "view")],
-               [(1, at + datetime.timedelta(seconds=3), "view"), (1, at + datetime.timedelta(seconds=4), "view")]]
-    for n, batch in enumerate(batches):
-        rows = [("bot-logs", p, 10 * n + i, t, None, json.dumps(
-            {"unix_time": 1, "category_id": 5, "ip": "10.0.0.9", "type": kind}).encode()) for i, (p, t, kind) in enumerate(batch)]
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/in/part{n}")
+    at, second = datetime.datetime(2024, 3, 4, 12), datetime.timedelta(seconds=1)
+    line = "ip: 10.0.0.9, event rate: {}, clickRate: {}, viewRate: {}, categories: 1"
+    detector = arrival.ArrivalDetector(f"{root}/out", partitions=2)
+    steps = [([(0, at, "click")], []),
+             ([(0, at + 3600 * second, "view")], []),
+             ([(1, at + 3 * second, "view"), (1, at + 4 * second, "view")], []),
+             ([(1, at + 9 * second, "click")], []),
+             ([(1, at + 10 * second, "view")], [line.format(4, 2, 2)]),
+             ([(1, at + 30 * second, "click"), (0, at + 3610 * second, "view")], [line.format(1, 0, 1)])]
+    published = []
+    for n, (batch, new) in enumerate(steps):
+        _land_messages(spark, f"{root}/in", n, batch)
+        source = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        det.await_all([detector.start(source, f"{root}/ck")])
+        published += new
+        got = detector.sets(spark).where("set_name = 'statistics'").collect()
+        assert sorted(r["member"] for r in got) == sorted(published)
+    before = sorted(map(tuple, detector.sets(spark).collect()))
+    # A batch that is tried again replaces its own output.
+    detector(spark.read.schema(SCHEMA).parquet(f"{root}/in/part5"), 5)
+    assert sorted(map(tuple, detector.sets(spark).collect())) == before
+    # What the mark hasn't passed is published at the end, and taken back if the stream goes on.
+    detector.close(spark)
+    assert detector.sets(spark).where("set_name = 'statistics'").count() == 5
+    _land_messages(spark, f"{root}/in", 6, [(0, at + 3611 * second, "view")])
+    det.await_all([detector.start(source, f"{root}/ck")])
+    assert sorted(map(tuple, detector.sets(spark).collect())) == before
+
+
+def test_arrival_sets_do_not_depend_on_the_batches(spark, data_root):
+    from botsieve.streaming import jobs
+    root, base = tempfile.mkdtemp(prefix="arrival-cut-"), f"{data_root}/sf0.001"
+    messages = spark.read.parquet(f"{base}/log_messages.parquet")
+    for n, part in enumerate(messages.withColumn("n", F.ntile(4).over(Window.orderBy("arrival_ts"))).where(f"n = {n}").drop("n") for n in range(1, 5)):
+        part.coalesce(1).write.parquet(f"{root}/in/part{n}")
         os.utime(f"{root}/in/part{n}", (n, n))
     source = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in")
-    det.await_all(det.start_arrival_time_detector(source, f"{root}/out", f"{root}/ck"))
-    got = {(r["set_name"], r["member"]) for r in det.publish_arrival_sets(spark, f"{root}/out").collect()}
-    line = "ip: 10.0.0.9, event rate: {}, clickRate: {}, viewRate: {}, categories: 1"
-    assert got == {("statistics", line.format(3, 1, 2)), ("statistics", line.format(1, 0, 1))}
+    detector = arrival.ArrivalDetector(f"{root}/out", partitions=messages.select("partition").distinct().count())
+    det.await_all([detector.start(source, f"{root}/ck")])
+    early = detector.sets(spark).count()
+    detector.close(spark)
+    got, whole = sets.life_members(detector.sets(spark)), jobs.live_bot_sets(spark, base)
+    assert 0 < early < detector.sets(spark).count() and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
 def test_live_keys_equal_the_resolved_registry(spark, data_root):
