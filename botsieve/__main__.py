@@ -4,8 +4,11 @@
     python -m botsieve backfill --tables /data/tables --out /data/out/backfill
     python -m botsieve compact --tables /data/tables --store /data/compacted
     python -m botsieve registry-state --tables /data/tables --store /data/registry_state
+    python -m botsieve fill-sets --tables /data/tables --store /data/sets
     python -m botsieve detect-stream --records /data/topic_records --out /data/out \\
         --checkpoint /shared/ckpt/detector
+    python -m botsieve detect-stream --broker broker:9092 --every 10 --clock arrival --partitions 8 \\
+        --client mystore:connect --out /data/out --checkpoint /shared/ckpt/detector
 
 Reports are written as Parquet, replacing the output folder.
 """
@@ -13,8 +16,11 @@ Reports are written as Parquet, replacing the output folder.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
+from pyspark.sql import SparkSession
+
 from botsieve.plans import files, maintenance, registry, stored, topic
 from botsieve.session import build_session
 from botsieve.sources import tables
@@ -95,7 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("registry-state", help="apply the keyed-registry write log day by day")
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
-    d = sub.add_parser("detect-stream", help="bot detector over stored topic records")
+    f = sub.add_parser("fill-sets", help="add the lines of the stored windows to the stored sets")
+    f.add_argument("--tables", required=True)
+    f.add_argument("--store", required=True)
+    d = sub.add_parser("detect-stream", help="bot detector over a topic or stored topic records")
     origin = d.add_mutually_exclusive_group(required=True)
     origin.add_argument("--records", help="folder or file of topic records (Parquet)")
     origin.add_argument("--broker", help="bootstrap servers to subscribe to (needs the Kafka connector)")
@@ -104,6 +113,12 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--max-files-per-trigger", type=int, default=None)
     d.add_argument("--clock", choices=["event", "arrival"], default="event",
                    help="event time with a watermark, or arrival time with the named sets")
+    d.add_argument("--every", type=float, default=None, metavar="SECONDS",
+                   help="keep running, with a batch at this interval (default: stop after the backlog)")
+    d.add_argument("--partitions", type=int, default=None,
+                   help="partitions of the topic; the arrival clock waits for all of them")
+    d.add_argument("--client", default=None, metavar="MODULE:FUNCTION",
+                   help="makes a client of the key-value store that the registries are written to as well")
     i = sub.add_parser("ingest", help="publish log files landed in a spool folder")
     i.add_argument("--spool", required=True)
     i.add_argument("--checkpoint", required=True)
@@ -113,6 +128,27 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a detector until its backlog is read, or for good with ``--every``."""
+    from botsieve.sources.topic import broker_stream, stored_records_stream
+    from botsieve.streaming import detector
+    from botsieve.streaming.arrival import ArrivalDetector
+    source = (broker_stream(spark, args.broker) if args.broker
+              else stored_records_stream(spark, args.records, args.max_files_per_trigger))
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+    store = None
+    if args.client:
+        module, function = args.client.split(":")
+        store = getattr(importlib.import_module(module), function)
+    if args.clock == "event":
+        detector.await_all(detector.start_event_time_detector(source, args.out, args.checkpoint, trigger=trigger, store=store))
+    else:
+        arrival = ArrivalDetector(args.out, partitions=args.partitions, store=store)
+        detector.await_all([arrival.start(source, args.checkpoint, trigger)])
+        if args.records:  # a replay ends here; a topic goes on with the next run
+            arrival.close(spark)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run the chosen report or job; returns the exit code."""
     args = _parser().parse_args(argv)
@@ -126,16 +162,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "registry-state":
         maintenance.apply_registry_by_day(spark, tables.registry_writes(spark, args.tables),
                                           args.store)
+    elif args.command == "fill-sets":
+        maintenance.fill_sets(spark, args.tables, args.store)
     elif args.command == "detect-stream":
-        from botsieve.sources.topic import broker_stream, stored_records_stream
-        from botsieve.streaming import detector
-        source = (broker_stream(spark, args.broker) if args.broker
-                  else stored_records_stream(spark, args.records, args.max_files_per_trigger))
-        if args.clock == "event":
-            detector.await_all(detector.start_event_time_detector(source, args.out, args.checkpoint))
-        else:
-            detector.await_all(detector.start_arrival_time_detector(source, args.out, args.checkpoint))
-            detector.publish_arrival_sets(spark, args.out)
+        _detect(spark, args)
     elif args.command == "ingest":
         from botsieve.streaming import detector, ingest
         start, to = ((ingest.start_ingest_to_broker, args.broker) if args.broker

@@ -7,6 +7,8 @@ checkpoint first, so a job never overwrites a folder it is still reading.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,12 @@ from pyspark.sql import types as T
 
 from botsieve.operators import partials
 from botsieve.operators import registry as reg
+from botsieve.operators import sets
 from botsieve.operators import windows as win
-from botsieve.plans import files
+from botsieve.plans import files, stored
 from botsieve.sinks.tables import overwrite_partitions, read_or_empty
 from botsieve.session import shared_dir
-from botsieve.settings import DEFAULT, DetectorSettings
+from botsieve.settings import BOTS_SET, DEFAULT, DetectorSettings
 
 PARTIAL_SCHEMA = ("ip string, window_start timestamp, window_end timestamp, event_count bigint, "
                   "click_count bigint, view_count bigint, categories array<bigint>, "
@@ -133,3 +136,25 @@ def apply_registry_by_day(spark: SparkSession, writes: DataFrame, state_dir: str
         state = apply_registry_writes(
             spark, writes.where(win.utc_date("written_at") == F.lit(day)), state_dir)
     return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def fill_sets(spark: SparkSession, base_dir: str, store_dir: str, at: datetime | None = None,
+              settings: DetectorSettings = DEFAULT) -> DataFrame:
+    """Add the lines of the stored windows to the stored sets 'statistics' and 'bots'; returns the live members.
+
+    The store is the log of all writes. A run at ``at`` (now by default) restarts the time to live
+    of both sets, so earlier members stay if they were still live; a run repeated for the same
+    moment replaces its own writes.
+    """
+    at = int((at or datetime.now(timezone.utc)).timestamp() * 1e6)
+    members = stored.statistics_set(spark, base_dir).unionByName(stored.bots_set(spark, base_dir, settings))
+    ttl = F.when(F.col("set_name") == BOTS_SET, settings.bot_ttl_s).otherwise(settings.stat_ttl_s)
+    members.select("set_name", "member", F.timestamp_micros(F.lit(at)).alias("written_at"), ttl.cast("bigint").alias("ttl_s")) \
+        .write.mode("overwrite").parquet(f"{store_dir}/write={at}")
+    return live_set_members(spark, store_dir, at)
+
+
+def live_set_members(spark: SparkSession, store_dir: str, at: int) -> DataFrame:
+    """Members of the stored sets that are live at ``at``, in microseconds since the epoch."""
+    writes = spark.read.parquet(store_dir).where(F.col("write") <= at)
+    return sets.life_members(writes).where(F.unix_micros("expires_at") > at).drop("live")

@@ -25,9 +25,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, covered:
         df.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read a Parquet table, or an empty frame with ``schema`` if it does not exist yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, kind: str = "parquet") -> DataFrame:
+    """Read a table of files, or an empty frame with ``schema`` if it does not exist yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)

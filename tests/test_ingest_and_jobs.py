@@ -4,7 +4,9 @@ import datetime
 import glob
 import json
 import os
+import sys
 import tempfile
+import types
 
 from pyspark.sql import functions as F
 
@@ -215,3 +217,38 @@ def test_final_line_feed_ends_the_last_line(spark):
     assert sorted(got["crlf.json"]) == [(1, "[\r"), (2, "{}\r"), (3, "]\r")]
     assert sorted(got["blank.json"]) == [(1, ""), (2, "")]
     assert "empty.json" not in got
+
+
+def test_a_second_run_extends_the_stored_sets(spark):
+    base, store = tempfile.mkdtemp(prefix="sets-in-"), tempfile.mkdtemp(prefix="sets-")
+    at = datetime.datetime(2024, 3, 4, 12, tzinfo=datetime.timezone.utc)
+
+    def run(ip, seconds):
+        rows = [(ip, at, at, 3, 1, 2, [1], 1), (f"bot {ip}", at, at, 30, 1, 29, [1], 1)]
+        spark.createDataFrame(rows, "ip string, window_start timestamp, window_end timestamp, event_count bigint, click_count bigint, "
+                                    "view_count bigint, categories array<bigint>, batch_id bigint").write.mode("overwrite").parquet(f"{base}/window_stats.parquet")
+        live = maintenance.fill_sets(spark, base, store, at + datetime.timedelta(seconds=seconds)).collect()
+        return sorted((r["set_name"], r["member"].split(",")[0]) for r in live)
+
+    of = lambda *ips: sorted([("bots", f"ip: bot {ip}") for ip in ips] + [("statistics", f"ip: {x}{ip}") for ip in ips for x in ("", "bot ")])
+    assert run("a", 0) == of("a")
+    # Each run restarts the 600 seconds of all members; a repeated one changes nothing.
+    assert run("b", 599) == of("a", "b") == run("b", 599)
+    assert run("c", 1198) == of("a", "b", "c")
+    assert run("d", 1798) == of("d")
+
+
+def test_command_line_detectors_write_to_a_store(spark, data_root, monkeypatch):
+    from botsieve.__main__ import main
+    root = tempfile.mkdtemp(prefix="cli-store-")
+    for clock in ("event", "arrival"):
+        os.makedirs(f"{root}/{clock}-calls")
+        module = types.ModuleType("made_up_store")
+        module.connect = recording_client_factory(f"{root}/{clock}-calls")
+        monkeypatch.setitem(sys.modules, "made_up_store", module)
+        assert main(["detect-stream", "--records", f"{data_root}/sf0.001/log_messages.parquet", "--out", f"{root}/{clock}", "--clock", clock,
+                     "--checkpoint", f"{root}/{clock}-checkpoint", "--client", "made_up_store:connect"]) == 0
+    keyed, members = _calls(f"{root}/event-calls"), _calls(f"{root}/arrival-calls")
+    assert len(keyed) == spark.read.parquet(f"{root}/event/registry").count() and all(c[0] == "set" and c[4] for c in keyed)
+    assert sum(c[0] == "sadd" for c in members) == spark.read.parquet(f"{root}/arrival/sets").count()
+    assert {c[1] for c in members if c[0] == "expire"} == {"statistics", "bots"}

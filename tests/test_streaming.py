@@ -4,6 +4,7 @@ import datetime
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from botsieve.sources.topic import stored_records_stream
 from botsieve.streaming import arrival
 from botsieve.streaming import detector as det
 from botsieve.streaming.jobs import WINDOWS_SCHEMA, late_rows_per_batch
+from botsieve.streaming.late_rows import late_rows
 
 SCHEMA = "topic string, partition int, offset bigint, arrival_ts timestamp, msg_key binary, value binary"
 
@@ -67,6 +69,19 @@ def test_restart_with_new_files_emits_each_window_once(spark):
     assert got == [(0, 2), (20, 2), (40, 1)]
 
 
+def test_dropped_rows_are_kept_over_restarts(spark):
+    root = tempfile.mkdtemp(prefix="dropped-")
+    _run(spark, _write_files(spark, f"{root}/in", [[1, 5], [45], [46], [4, 14, 46]]), f"{root}/run")
+    _run(spark, _write_files(spark, f"{root}/in", [[3, 65], [95], [96], [2, 13, 97]], first=4), f"{root}/run")
+    for _ in range(100):  # the listener runs beside the query
+        kept = {r["batch_id"]: r for r in late_rows(spark, f"{root}/run/out/late_rows").collect()}
+        if sum(r["dropped_rows"] for r in kept.values()) >= 5:
+            break
+        time.sleep(0.2)
+    assert sum(r["dropped_rows"] for r in kept.values()) == 5 and sum(r["input_rows"] for r in kept.values()) == 14
+    assert sorted(kept) == list(range(len(kept)))
+
+
 def test_retried_batch_replaces_its_output(spark):
     root = tempfile.mkdtemp(prefix="fanout-")
     rows = [("10.0.0.1", datetime.datetime(2024, 3, 4), datetime.datetime(2024, 3, 4, 0, 0, 10),
