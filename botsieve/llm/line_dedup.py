@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.edit_distance import distance_within
 from botsieve.llm.families import confirmed_classes
-from botsieve.llm.shingles import mix
+from botsieve.llm.shingles import mix, word_hashes
 from botsieve.session import shared_dir
 
 #: Lines within so many edits of characters are the same line; shorter ones have fewer (``edits_of``).
@@ -108,15 +108,16 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     that length the smallest is a key. It is the same in both lines, and also if the stretches of
     one are shorter.
     """
-    words = [words_of(s) for s in lines]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    # A line of fewer words may have none changed, and needs no key.
+    long = [(i, words) for i, s in enumerate(lines) if len(s) >= 2 * WORDS_PER_EDIT - 1 and len(words := words_of(s)) >= WORDS_PER_EDIT]
+    sizes = np.fromiter((len(words) for _, words in long), np.int64, len(long))
     edits = sizes // WORDS_PER_EDIT
-    spans = np.where(edits > 0, -(-(sizes - edits) // (edits + 1)) - GRAM_WORDS + 1, 0)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for ws in words for w in ws), np.uint64, sizes.sum())
+    spans = -(-(sizes - edits) // (edits + 1)) - GRAM_WORDS + 1
+    hashes = word_hashes(" ".join([" ".join(words) for _, words in long]))
     keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     n = len(hashes) - GRAM_WORDS + 1
     if n > 0:
-        place = np.repeat(np.arange(len(lines)), sizes)
+        place = np.repeat(np.arange(len(long)), sizes)
         left = np.cumsum(sizes)[place] - np.arange(len(hashes))  # words from here to the line's end
         grams = mix(sum(hashes[i:i + n] * _GRAM[i] for i in range(GRAM_WORDS)))
         least, own = grams, np.where(left >= spans[place] + GRAM_WORDS - 1, spans[place], 0)
@@ -127,7 +128,7 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             at = at[np.concatenate([[True], (least[at[1:]] != least[at[:-1]]) | (place[at[1:]] != place[at[:-1]])])[:len(at)]]
             keys.append(least[at])
             places.append(place[at])
-    return np.concatenate(keys), np.concatenate(places)
+    return np.concatenate(keys), np.array([i for i, _ in long], np.int64)[np.concatenate(places)]
 
 
 def same_line(a: str, b: str) -> bool:
@@ -155,8 +156,22 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
         yield lines
 
 
+def _by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order with the smallest id of each, and links from that id to the others of its key."""
+    order = np.argsort(keys)
+    keys, ids = keys[order], ids[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    if not len(starts):
+        return keys, ids, ids, ids
+    first = np.minimum.reduceat(ids, starts)
+    leaders = np.repeat(first, np.diff(starts, append=len(keys)))
+    return keys[starts], first, leaders[leaders != ids], ids[leaders != ids]
+
+
 def _entries(parts: int):
-    """Index entries of each slice of lines, packed by the part of their key: (part, keys, ids)."""
+    """Index entries of each slice of lines, packed by the range that their key is in: (part, keys, ids)."""
+    bounds = np.array([2**64 * p // parts for p in range(1, parts)], np.uint64)
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _slices(batches):
             texts = list(lines.values())
@@ -164,20 +179,11 @@ def _entries(parts: int):
             ids = np.fromiter(lines, np.int64, len(lines))[places]
             # Of the lines that share a key only the first keeps it. The others meet it under a
             # key of its own, so that a very common segment is one entry for each slice.
-            order = np.lexsort((ids, keys))
-            keys, ids = keys[order], ids[order]
-            once = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])[:len(keys)]
-            keys, ids = keys[once], ids[once]
-            new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
-            first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-            stars = np.unique(np.stack([first[~new], ids[~new]], axis=1), axis=0)
-            keys, ids = keys[new], ids[new]
-            part = (keys % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            filled = np.flatnonzero(np.diff(cuts))
-            pack = lambda values: [values[order[cuts[p]:cuts[p + 1]]].tobytes() for p in filled]
-            rows = [filled.tolist(), pack(keys), pack(ids)]
+            keys, ids, leaders, others = _by_key(keys, ids)
+            stars = np.unique(np.stack([leaders, others], axis=1), axis=0)
+            cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+            filled = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
+            rows = [filled, *([values[cuts[p]:cuts[p + 1]].tobytes() for p in filled] for values in (keys, ids))]
             if len(stars):
                 rows = [rows[0] + [-1], rows[1] + [stars[:, 0].tobytes()], rows[2] + [stars[:, 1].tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
@@ -188,13 +194,8 @@ def _entries(parts: int):
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from the first line of each key to the others; rows come sorted by part."""
     def linked(keys: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
-        keys, ids = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(ids), np.int64)
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
-        first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-        other = first != ids
-        return pa.RecordBatch.from_arrays([pa.array(first[other]), pa.array(ids[other])], names=["leader", "id"])
+        _, _, leaders, others = _by_key(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(ids), np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(leaders), pa.array(others)], names=["leader", "id"])
 
     part, keys, ids = None, [], []
     for batch in batches:
@@ -229,16 +230,23 @@ class LineMatcher:
 
     def __init__(self, held: list[bytes]):
         self._held = [x.decode() for x in held]
+        self._chars = np.array([len(x) for x in self._held])
         self._letters = np.stack([_letter_counts(x) for x in self._held])
         self._words = np.stack([_word_counts(x) for x in self._held])
         self._lengths = self._words.sum(axis=1)
 
     def near(self, item: bytes) -> np.ndarray:
         line = item.decode()
-        words = _word_counts(line)
-        edits = np.minimum(self._lengths, words.sum()) // WORDS_PER_EDIT
-        return np.flatnonzero((np.abs(self._letters - _letter_counts(line)).sum(axis=1) <= 2 * EDITS)
-                              | (np.abs(self._words - words).sum(axis=1) <= 2 * edits))
+        n = len(words_of(line))
+        edits = np.minimum(self._lengths, n) // WORDS_PER_EDIT
+        # Lengths alone rule most lines out.
+        by_letters = np.abs(self._chars - len(line)) <= EDITS
+        by_words = (edits > 0) & (np.abs(self._lengths - n) <= edits)
+        if (at := np.flatnonzero(by_letters)).size:
+            by_letters[at] = np.abs(self._letters[at] - _letter_counts(line)).sum(axis=1) <= 2 * EDITS
+        if (at := np.flatnonzero(by_words & ~by_letters)).size:
+            by_words[at] = np.abs(self._words[at] - _word_counts(line)).sum(axis=1) <= 2 * edits[at]
+        return np.flatnonzero(by_letters | by_words)
 
     def confirm(self, place: int, item: bytes) -> bool:
         return same_line(self._held[place], item.decode())
