@@ -18,15 +18,25 @@ from botsieve.llm.packing import pack
 from botsieve.session import scratch_path
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Documents with all but their id and text in one column, so that no name clashes with an operator's."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """What ``_apart`` put away, in its old place."""
+    return docs.select(*(F.col(c if c in ("doc_id", "text") else f"others.{c}") for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that resemble no language which the labels name: those without letters, above all."""
-    return identify_languages(docs, learn_languages(docs)).where("score > 0").select(*docs.columns)
+    """Drop documents that resemble no language which the labels name: in practice, those without letters."""
+    return _together(identify_languages(_apart(docs), learn_languages(docs)).where("score > 0"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take lines out that stand earlier in the corpus, and documents of which nothing is left."""
-    lines = deduplicate_lines(docs).where("size(dropped_lines) = 0 or trim(text) <> ''")
-    return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    lines = _together(deduplicate_lines(_apart(docs)).where("size(dropped_lines) = 0 or trim(text) <> ''"), docs.columns)
+    return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else lines
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
-    return find_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).where("size(leaks) = 0").select(*docs.columns)
+    return _together(find_leaks(_apart(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet")).where("size(leaks) = 0"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
