@@ -10,7 +10,7 @@ each key's history. It is computed in two distributed steps:
 
 1. ``next``: for every write, the first write of its key at or after its expiry. If a
    write is accepted, ``next`` is exactly the next accepted write. This lookup uses
-   ordered windows per (key, time bucket) so a busy key is spread over many tasks.
+   ordered scans over pieces of equal size, so a busy key is spread over many tasks.
 2. The accepted writes of a key are the chain first -> next -> next ...; it is found by
    pointer doubling (list ranking): ``log2(longest chain)`` rounds of joins on the unique
    write id, each round checkpointed to cut the lineage. No key is ever gathered in one
@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.ordered import carry, time_bucket
+from botsieve.operators.ordered import carry, in_pieces
 from botsieve.session import shared_dir
 
 _MIN_ID = -(2 ** 63)
@@ -42,7 +42,7 @@ def expiry(written_at="written_at", ttl_s="ttl_s") -> Column:
     return F.col(written_at) + _seconds(ttl_s)
 
 
-def next_after_expiry(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def next_after_expiry(writes: DataFrame) -> DataFrame:
     """(write_id, next_id): the first write of the same key at or after the write's expiry.
 
     With a TTL of zero or less the entry is never live, and the next write is the one
@@ -60,10 +60,11 @@ def next_after_expiry(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     rows = w.select("key", F.col("written_at").alias("t"), F.col("write_id").alias("id"),
                     F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("src"),
                     F.col("write_id").alias("val"))
-    both = rows.unionByName(probes).withColumn("bucket", time_bucket("t", bucket_s))
+    order = ["t", "id", "kind"]
+    both = in_pieces(rows.unionByName(probes), ["key"], order)
     # Backward carry: nearest write at or after each probe; at an equal (t, id) the write
     # sorts first, so a probe never finds the write it starts from.
-    found = carry(both, ["key"], "bucket", ["t", "id", "kind"], "val", "next_id",
+    found = carry(both, ["key"], "piece", order, "val", "next_id",
                   inclusive=True, backward=True)
     return found.where(F.col("kind") == 1).select(F.col("src").alias("write_id"), "next_id")
 
@@ -87,10 +88,10 @@ def longest_chain(writes: DataFrame) -> int:
     return int(per_key.agg(F.max(bound)).first()[0] or 0)
 
 
-def first_wins_accepted(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def first_wins_accepted(writes: DataFrame) -> DataFrame:
     """(write_id) of every accepted write under set-if-absent with per-write TTL."""
     shared_dir(writes.sparkSession)
-    nxt = _checkpointed(next_after_expiry(writes, bucket_s))
+    nxt = _checkpointed(next_after_expiry(writes))
     firsts = writes.groupBy("key").agg(
         F.min(F.struct("written_at", "write_id")).alias("f")).select(
         F.col("f.write_id").alias("write_id"))
@@ -112,9 +113,9 @@ def first_wins_accepted(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
     return reached
 
 
-def resolve_first_wins(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def resolve_first_wins(writes: DataFrame) -> DataFrame:
     """Every write with ``accepted`` and, for accepted writes, ``expires_at``."""
-    accepted = first_wins_accepted(writes, bucket_s).withColumn("accepted", F.lit(True))
+    accepted = first_wins_accepted(writes).withColumn("accepted", F.lit(True))
     out = writes.join(accepted, "write_id", "left")
     acc = F.coalesce(F.col("accepted"), F.lit(False))
     return out.select("write_id", "key", "value", "written_at", "ttl_s", acc.alias("accepted"),

@@ -6,7 +6,7 @@ life holding only its member; any other write adds its member to the current lif
 
 Whether a write starts a life depends only on the previous write of its set, so lives
 are found with ordered scans (``operators.ordered.carry``) rather than a fold. There are
-only a handful of sets, each one a very busy key, so the scans are bucketed by time.
+only a handful of sets, each one a very busy key, so the scans go over pieces of equal size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.ordered import carry, time_bucket
+from botsieve.operators.ordered import carry, in_pieces
 from botsieve.session import shared_dir
 
 
@@ -22,27 +22,26 @@ def _expiry() -> Column:
     return F.col("written_at") + F.make_dt_interval(secs=F.col("ttl_s"))
 
 
-def with_lives(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def with_lives(writes: DataFrame) -> DataFrame:
     """Each write with ``life_started_at`` and ``life_start_id`` of the life it belongs to."""
-    w = writes.select("write_id", "set_name", "member", "written_at", "ttl_s") \
-        .withColumn("bucket", time_bucket("written_at", bucket_s)) \
-        .withColumn("_expires", _expiry())
     order = ["written_at", "write_id"]
-    prev = carry(w, ["set_name"], "bucket", order, "_expires", "_prev_expires", inclusive=False)
+    w = in_pieces(writes.select("write_id", "set_name", "member", "written_at", "ttl_s"), ["set_name"], order) \
+        .withColumn("_expires", _expiry())
+    prev = carry(w, ["set_name"], "piece", order, "_expires", "_prev_expires", inclusive=False)
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev_expires").isNull()
                          | (F.col("written_at") >= F.col("_prev_expires")),
                          F.struct(F.col("written_at").alias("t"), F.col("write_id").alias("id"))))
-    lives = carry(starts, ["set_name"], "bucket", order, "_start", "_life", inclusive=True)
-    return lives.select("write_id", "set_name", "member", "written_at", "ttl_s", "bucket",
+    lives = carry(starts, ["set_name"], "piece", order, "_start", "_life", inclusive=True)
+    return lives.select("write_id", "set_name", "member", "written_at", "ttl_s",
                         F.col("_life.t").alias("life_started_at"),
                         F.col("_life.id").alias("life_start_id"),
                         F.col("_expires").alias("expires_after"))
 
 
-def set_lives(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def set_lives(writes: DataFrame) -> DataFrame:
     """One row per (set, life): start, last write, expiry after it, writes, distinct members."""
-    lives = with_lives(writes, bucket_s)
+    lives = with_lives(writes)
     pos = F.struct("written_at", "write_id")
     return lives.groupBy("set_name", "life_started_at", "life_start_id").agg(
         F.max("written_at").alias("last_write_at"),
@@ -51,9 +50,9 @@ def set_lives(writes: DataFrame, bucket_s: int = 3600) -> DataFrame:
         F.countDistinct("member").alias("members")).drop("life_start_id")
 
 
-def live_members(writes: DataFrame, as_of: Column, bucket_s: int = 3600) -> DataFrame:
+def live_members(writes: DataFrame, as_of: Column) -> DataFrame:
     """Distinct members of each set's life that is live at ``as_of``."""
-    lives = with_lives(writes.where(F.col("written_at") <= as_of), bucket_s)
+    lives = with_lives(writes.where(F.col("written_at") <= as_of))
     pos = F.struct("written_at", "write_id")
     last = lives.groupBy("set_name").agg(
         F.max_by(F.struct("life_started_at", "life_start_id", "expires_after"), pos).alias("l"))

@@ -16,6 +16,8 @@ from botsieve.functions import rules
 from botsieve.functions.text import registry_key, summary_line
 from botsieve.operators import events as ev
 from botsieve.operators import windows as win
+from botsieve.operators.ordered import carry, time_bucket
+from botsieve.session import shared_dir
 from botsieve.settings import BOT_PREFIX, DAILY, DEFAULT, STAT_PREFIX, DetectorSettings
 from botsieve.sources import tables
 
@@ -348,43 +350,28 @@ _CUSTOM_RULES_SCHEMA = ("profile string, ip string, window_start timestamp, wind
 # ---------------------------------------------------------------- late data and sketches
 
 def stream_late_data(spark: SparkSession, base_dir: str, watermark_s: int = 10,
-                     window_s: int = 10, bucket_s: int = 60) -> DataFrame:
+                     window_s: int = 10) -> DataFrame:
     """Per event window: events, events behind the watermark, and the largest lateness.
 
     The watermark seen by an event is the greatest event time among events that arrived
-    strictly earlier, minus the delay. That running maximum over arrival order is built
-    without a single global window: arrivals are cut into buckets of ``bucket_s``
-    seconds; a window per bucket gives the maximum of strictly earlier arrivals inside
-    it, and a prefix maximum over the (small) table of per-bucket maxima gives what came
-    before the bucket. The per-bucket maxima are read off the windowed rows, so both
-    branches share one exchange of the parsed events and the topic is scanned once.
+    strictly earlier, minus the delay. Events with the same arrival and event time are judged
+    alike, so they are counted first, and only one row for each arrival instant is put in
+    order. A minute holds no more instants than its clock has ticks, however many events.
     """
-    events = _events(spark, base_dir, ARRIVAL_ONLY).select("event_time", "arrival_ts")
-    arr_us = F.unix_micros("arrival_ts")
-    bucket_us = int(bucket_s) * 1_000_000
-    events = events.withColumn("arr_us", arr_us) \
-        .withColumn("bucket", F.col("arr_us") - F.pmod(F.col("arr_us"), F.lit(bucket_us)))
-    inside = Window.partitionBy("bucket").orderBy("arr_us") \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("bucket")
-    events = events.withColumn("inside_max", F.max("event_time").over(inside)) \
-        .withColumn("bucket_max", F.max("event_time").over(whole))
-    # Reading both window columns keeps this branch's plan identical to the per-row
-    # branch below, so Spark reuses a single exchange for both.
-    per_bucket = events.groupBy("bucket").agg(
-        F.max(F.greatest("bucket_max", "inside_max")).alias("bucket_max"))
-    # One row per arrival bucket: small enough for a single ordered window.
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-    joined = events.join(prefix, "bucket", "left")
-    seen = F.greatest(F.col("inside_max"), F.col("before_bucket"))
-    mark = seen - F.make_dt_interval(secs=F.lit(watermark_s))
+    shared_dir(spark)
+    points = _events(spark, base_dir, ARRIVAL_ONLY).groupBy("arrival_ts", "event_time") \
+        .agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    instants = points.groupBy("arrival_ts").agg(F.max("event_time").alias("latest")) \
+        .withColumn("minute", time_bucket("arrival_ts", 60))
+    seen = carry(instants, [], "minute", ["arrival_ts"], "latest", "seen", inclusive=False, highest=True)
+    joined = points.join(seen.select("arrival_ts", "seen"), "arrival_ts")
+    mark = F.col("seen") - F.make_dt_interval(secs=F.lit(watermark_s))
     lateness = (F.unix_micros(mark) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     judged = joined.withColumn("lateness_s", F.when(F.col("event_time") < mark, lateness))
     w = F.window("event_time", f"{int(window_s)} seconds")
     per_window = judged.groupBy(w.alias("window")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count("lateness_s").alias("late_events"),
+        F.sum("n").alias("events"),
+        F.sum(F.when(F.col("lateness_s").isNotNull(), F.col("n")).otherwise(0)).alias("late_events"),
         F.max("lateness_s").alias("max_lateness_s"))
     return per_window.where(F.col("late_events") > 0).select(
         F.col("window.start").alias("window_start"), "events", "late_events", "max_lateness_s")

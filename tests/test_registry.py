@@ -66,7 +66,7 @@ def test_first_wins_matches_fold_with_hot_key_and_ties(spark):
         a, b = rows[i], rows[i + 1]
         rows[i], rows[i + 1] = (b[0],) + a[1:], (a[0],) + b[1:]
     got = {r["write_id"]: r["accepted"]
-           for r in reg.resolve_first_wins(_writes(spark, rows), bucket_s=900).collect()}
+           for r in reg.resolve_first_wins(_writes(spark, rows)).collect()}
     assert got == fold_first_wins(rows)
 
 
@@ -103,7 +103,7 @@ def test_set_lives_match_fold(spark):
                                "write_id bigint, set_name string, member string, "
                                "written_at timestamp, ttl_s bigint")
     got = {}
-    for r in sets.set_lives(df, bucket_s=1800).collect():
+    for r in sets.set_lives(df).collect():
         start = int((r["life_started_at"] - EPOCH).total_seconds())
         got[(r["set_name"], start)] = (int((r["last_write_at"] - EPOCH).total_seconds()),
                                        int((r["expired_at"] - EPOCH).total_seconds()),

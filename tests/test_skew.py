@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from botsieve.operators import partials
+from botsieve.operators import ordered, partials
 from botsieve.operators import windows as win
 
 T0 = 1_709_510_400
@@ -57,3 +57,26 @@ def test_hot_window_partial_merge(spark):
         n, s, p = want.get((ip, ws), (0, set(), 0))
         want[(ip, ws)] = (n + e, s | set(cats or ()), p + 1)
     assert got == {k: (n, tuple(sorted(s)), p) for k, (n, s, p) in want.items()}
+
+
+def test_a_busy_instant_range_is_spread_and_carried(spark):
+    """One key has nearly all rows, all within an hour: pieces stay balanced, answers exact."""
+    rnd = random.Random(9)
+    rows = [("hot" if i % 50 else "rare", rnd.randrange(3600), i, rnd.choice([None, rnd.randrange(10**6)])) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "key string, t bigint, id bigint, v bigint").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = ordered.in_pieces(df, ["key"], ["t", "id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = [r["count"] for r in pieces.groupBy("piece").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / 8
+    last = ordered.carry(pieces, ["key"], "piece", ["t", "id"], "v", "last", inclusive=False)
+    top = ordered.carry(last, ["key"], "piece", ["t", "id"], "v", "top", inclusive=False, highest=True)
+    got = {r["id"]: (r["last"], r["top"]) for r in top.collect()}
+    want, state = {}, {}
+    for key, _, i, v in sorted(rows, key=lambda r: r[:3]):
+        want[i] = state.get(key, (None, None))
+        if v is not None:
+            state[key] = (v, max(v, want[i][1] or 0))
+    assert got == want
