@@ -30,9 +30,11 @@ _ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising sponsor spon
     social related recommended comment comments disqus reply replies pagination pager copyright legal widget toolbar search contentinfo complementary""".split())
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 
-#: Evidence for content (above 0) and boilerplate, and what a change of label between neighbours costs.
-ASIDE, IN_MAIN, OUTSIDE_MAIN, PROSE_TAG, LONG_TEXT, LINKS = -9.0, 2.0, -3.0, 1.0, 1.0, -3.0
-ADJACENT, SIBLINGS = 0.5, 0.5
+#: Evidence for content (above 0) and boilerplate. No feature outweighs the others together.
+ANY, ASIDE_TAG, ASIDE_NAME, IN_MAIN, OUTSIDE_MAIN, PROSE_TAG, LONG_TEXT, LINKS = -1.0, -4.0, -3.0, 2.0, -2.0, 2.0, 1.5, -3.0
+#: What a change of label costs between one block and the next, over the steps between them in the
+#: page's tree, and between a block and the one before it under the same parent.
+ADJACENT, SIBLINGS = 1.0, 0.5
 LONG_CHARS = 200
 
 
@@ -42,27 +44,33 @@ class Block:
     link_chars: int
     tag: str
     parent: int
-    aside: bool
+    #: Steps through the page's tree from the block before.
+    steps: int
+    #: Evidence of the elements around it: 0, or the cost of an aside tag or name.
+    aside: float
     main: bool
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text by block elements, in order, with white space and references resolved."""
     found: list[Block] = []
-    # Open elements: tag, number, whether boilerplate, whether main text.
-    stack, opened, number = [("", 0, False, False)], Counter(), 0
+    # Open elements: tag, number, evidence for boilerplate, whether main text.
+    stack, opened, number = [("", 0, 0.0, False)], Counter(), 0
+    # Depth of the last block, and the least depth since.
+    depth, least = 1, 1
     parts: list[str] = []
     link_chars, in_link = 0, 0
 
     def flush() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, depth, least
         text = "".join(parts)
         if "&" in text:
             text = html.unescape(text)
         if text := " ".join(text.split()):
             tag, own, aside, main = stack[-1]
             parent = stack[-2][1] if len(stack) > 1 else own
-            found.append(Block(text, link_chars, tag, parent, aside, main))
+            found.append(Block(text, link_chars, tag, parent, depth + len(stack) - 2 * least, aside, main))
+            depth = least = len(stack)
         parts.clear()
         link_chars = 0
 
@@ -94,16 +102,23 @@ def blocks(page: str) -> list[Block]:
                     opened[stack.pop()[0]] -= 1
                 stack.pop()
                 opened[tag] -= 1
+                least = min(least, len(stack))
             continue
         if tag in _VOID:
             continue
         if opened["p"] and stack[-1][0] == "p" or tag == "li" and stack[-1][0] == "li":
             opened[stack.pop()[0]] -= 1
+            least = min(least, len(stack))
         _, _, aside, main = stack[-1]
         words = {w for v in _NAMED.findall(m["attributes"]) for w in _WORDS.findall("".join(v).lower())} if m["attributes"] else ()
-        if tag in _ASIDE_TAGS or tag == "header" and not main or (words and tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(words)):
-            aside = True
-        elif tag in ("article", "main") or words and not _MAIN_WORDS.isdisjoint(words):
+        if tag in _ASIDE_TAGS or tag == "header" and not main:
+            aside, main = ASIDE_TAG, False
+        elif words and tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(words):
+            aside, main = min(aside, ASIDE_NAME), False
+        elif tag in ("article", "main"):
+            # A wrapper named for its sidebar or banner may hold the article too.
+            aside, main = (aside, False) if aside == ASIDE_TAG else (0.0, True)
+        elif not aside and words and not _MAIN_WORDS.isdisjoint(words):
             main = True
         number += 1
         stack.append((tag, number, aside, main))
@@ -115,7 +130,7 @@ def blocks(page: str) -> list[Block]:
 
 def evidence(block: Block, has_main: bool) -> float:
     """A linear classifier's score of one block alone: above 0 for content."""
-    score = ASIDE if block.aside else 0.0
+    score = ANY + block.aside
     if has_main:
         score += IN_MAIN if block.main else OUTSIDE_MAIN
     if block.tag in ("p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"):
@@ -168,11 +183,11 @@ def source_side(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 def main_text(page: str | None) -> str:
     """The article of a page: its content blocks, one to a line. Empty for null and pages without any."""
     found = blocks(page or "")
-    has_main = any(b.main and not b.aside for b in found)
+    has_main = any(b.main for b in found)
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:
-            edges.append((i - 1, i, ADJACENT))
+            edges.append((i - 1, i, ADJACENT / max(1, block.steps)))
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLINGS))
         last[block.parent] = i
@@ -184,7 +199,8 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text of each page's whole ``html``, in place of that column.
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    reader comments. A column ``text`` of ``pages`` is replaced.
+    reader comments. Null and empty pages have an empty text; repeated rows stay, each with its
+    own. A column ``text`` of ``pages`` is replaced.
     """
     pages = pages.drop("text")
     at = pages.columns.index(column)

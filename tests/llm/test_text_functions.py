@@ -10,7 +10,7 @@ from botsieve.llm import byte_bpe, line_dedup
 from botsieve.llm.decontamination import ItemSearch
 from botsieve.llm.edit_distance import best_match, distance_within, letter_masks
 from botsieve.llm.language import LanguageModel, profile
-from botsieve.llm.page_text import main_text, source_side
+from botsieve.llm.page_text import blocks, evidence, main_text, source_side
 from botsieve.llm.packing import Packer
 from botsieve.llm.shingles import shingle_set
 from botsieve.llm.token_counts import TokenCounter
@@ -156,3 +156,15 @@ def test_main_text():
     assert main_text(PAGE) == "T & t\nShort.\nLonger <text> here more x"
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text("<div><p>Only text.</p>And more") == "Only text.\nAnd more"
+
+
+def test_the_cut_mends_misleading_and_missing_names():
+    """A made-up page: no section tags, one paragraph named like a widget, boilerplate without names."""
+    prose = ["Sales rose in every region of the country " * 6 + str(i) for i in range(3)]
+    imprint = "All offers on this site are subject to change and come without any promise " * 2 + "as ever"
+    page = (f'<div><h1>Sales</h1><p>{prose[0]}</p><p class="share">{prose[1]}</p><p><a href="t">See the full</a> table</p><p>{prose[2]}</p></div>'
+            f'<div><div><a href="h">Home</a></div><div>{imprint}</div><div><a href="a">About</a></div></div>')
+    want = ["Sales", prose[0], prose[1], "See the full table", prose[2]]
+    alone = [b.text for b in blocks(page) if evidence(b, False) > 0]
+    assert prose[1] not in alone and "See the full table" not in alone and imprint in alone
+    assert main_text(page).split("\n") == want
