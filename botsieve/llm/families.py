@@ -57,6 +57,16 @@ def _links(items: DataFrame, asked: DataFrame, matcher: Callable[[list[bytes]],
             .mapInPandas(confirmed, "a long, b long"))
 
 
+def _mixed_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, group, class) for the buckets (leader, id, key) that hold several classes; of equal buckets one."""
+    members = (buckets.select("key", "id").union(buckets.select("key", "leader")).distinct()
+               .join(classes.select("id", "class"), "id").checkpoint())
+    mixed = (members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.bit_xor(F.xxhash64("id")).alias("x"),
+                                        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")).where("low < high")
+             .groupBy("x", "y").agg(F.min("key").alias("key")))
+    return members.join(mixed.select("key"), "key").select("id", F.col("key").alias("group"), "class")
+
+
 def confirmed_classes(stars: DataFrame, items_of: Callable[[DataFrame], DataFrame],
                       matcher: Callable[[list[bytes]], Matcher]) -> DataFrame:
     """(id, component) for items that matches lead to each other; the component is its smallest id.
@@ -70,8 +80,15 @@ def confirmed_classes(stars: DataFrame, items_of: Callable[[DataFrame], DataFram
     joins nearly all of a large family into one class. The second compares the items outside a
     family's largest class with the whole family, in groups of bounded size: the result is the
     same as if all candidates were compared.
+
+    ``stars`` may also have the ``key`` of each bucket. That says that any two items which match do
+    share a bucket, so in the second step the items of a large family are compared within
+    buckets only. Chains of unlike items make families that grow with the corpus, and comparing
+    those whole would take its square.
     """
-    stars = stars.where("leader <> id").distinct().checkpoint()
+    stars = buckets = stars.where("leader <> id").distinct().checkpoint()
+    if "key" in buckets.columns:
+        stars = buckets.select("leader", "id").distinct().checkpoint()
     families = components(stars.toDF("a", "b")).toDF("id", "family").checkpoint()
     items = items_of(families.select("id")).checkpoint()
     zero, every = F.lit(0).cast("long"), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
@@ -86,11 +103,16 @@ def confirmed_classes(stars: DataFrame, items_of: Callable[[DataFrame], DataFram
 
     classes = (families.join(components(links).toDF("id", "class"), "id", "left")
                .select("id", "family", F.coalesce("class", "id").alias("class")).checkpoint())
-    counts = classes.groupBy("family", "class").agg(F.count("*").alias("n"))
-    main = (counts.groupBy("family").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("all")).where("main.n < all")
-            .select("family", F.col("main.class").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / HELD).alias("parts"),
+    groups = classes.withColumnRenamed("family", "group")
+    if "key" in buckets.columns:
+        large = classes.groupBy("family").agg(F.count("*").alias("n")).where(F.col("n") > HELD).select("family").checkpoint()
+        groups = (classes.join(large, "family", "left_anti").select("id", F.col("family").alias("group"), "class")
+                  .union(_mixed_buckets(buckets, classes.join(large, "family", "left_semi"))).checkpoint())
+    counts = groups.groupBy("group", "class").agg(F.count("*").alias("n"))
+    main = (counts.groupBy("group").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("all")).where("main.n < all")
+            .select("group", F.col("main.class").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / HELD).alias("parts"),
                     F.ceil(F.col("all") / PASSING).alias("slices")))
-    divided = classes.join(main, "family").withColumnRenamed("family", "group")
+    divided = groups.join(main, "group")
     held = divided.where("class <> main").select("id", "group", F.pmod(F.xxhash64("id"), "parts").alias("part"), every("slices").alias("slice"),
                                                  F.lit(False).alias("passing"), "class")
     passing = divided.select("id", "group", every("parts").alias("part"), F.pmod(F.xxhash64("id", F.lit(1)), "slices").alias("slice"),

@@ -23,6 +23,8 @@ EDITS = 2
 WORDS_PER_EDIT = 16
 #: Words in a row that a line is indexed by. Of 16 words, 8 stay together whichever one is changed.
 GRAM_WORDS = 8
+#: From so many words on, the words in a row also lead to lines within the edits of characters.
+LONG_WORDS = 48
 _GRAM = mix(np.arange(1, GRAM_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Letters of scripts without spaces between words, each a word of its own here.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\U0003ffff]")
@@ -107,12 +109,18 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     leave (n - k) / (k + 1) words in a row untouched somewhere. Of the hashes in each stretch of
     that length the smallest is a key. It is the same in both lines, and also if the stretches of
     one are shorter.
+
+    Two edits of characters change three words in a row each, at most, and leave a third of the
+    other words untouched in a row. Stretches are no longer than that in lines of ``LONG_WORDS``
+    words, or up to four fewer, so such lines need no ``segment_keys`` to find each other.
     """
     # A line of fewer words may have none changed, and needs no key.
     long = [(i, words) for i, s in enumerate(lines) if len(s) >= 2 * WORDS_PER_EDIT - 1 and len(words := words_of(s)) >= WORDS_PER_EDIT]
     sizes = np.fromiter((len(words) for _, words in long), np.int64, len(long))
     edits = sizes // WORDS_PER_EDIT
-    spans = -(-(sizes - edits) // (edits + 1)) - GRAM_WORDS + 1
+    rows = -(-(sizes - edits) // (edits + 1))
+    rows = np.where(sizes >= LONG_WORDS - 2 * EDITS, np.minimum(rows, -(-(sizes - 3 * EDITS) // (EDITS + 1))), rows)
+    spans = rows - GRAM_WORDS + 1
     hashes = word_hashes(" ".join([" ".join(words) for _, words in long]))
     keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     n = len(hashes) - GRAM_WORDS + 1
@@ -131,14 +139,23 @@ def word_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.array([i for i, _ in long], np.int64)[np.concatenate(places)]
 
 
+def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes that lines are indexed by, and the place in ``lines`` of each: two lines that are the same share one."""
+    short = [i for i, s in enumerate(lines) if len(s) < 2 * LONG_WORDS - 1 and s.isascii() or len(words_of(s)) < LONG_WORDS]
+    keys, places = segment_keys([lines[i] for i in short])
+    more, others = word_keys(lines)
+    return np.concatenate([keys, more]), np.concatenate([np.array(short, np.int64)[places], others])
+
+
 def same_line(a: str, b: str) -> bool:
     """Whether two lines are within the threshold for characters or that for words."""
-    edits = int(edits_of(min(len(a), len(b))))
-    if distance_within(a, b, edits) <= edits:
+    # Words first, as there are fewer of them.
+    own, other = words_of(a), words_of(b)
+    edits = min(len(own), len(other)) // WORDS_PER_EDIT
+    if edits > 0 and distance_within(own, other, edits) <= edits:
         return True
-    a, b = words_of(a), words_of(b)
-    edits = min(len(a), len(b)) // WORDS_PER_EDIT
-    return edits > 0 and distance_within(a, b, edits) <= edits
+    edits = int(edits_of(min(len(a), len(b))))
+    return distance_within(a, b, edits) <= edits
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
@@ -157,15 +174,16 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
 
 
 def _by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order with the smallest id of each, and links from that id to the others of its key."""
+    """Distinct keys in order with the smallest id of each, and links (leader, other, key) from that id to the others of its key."""
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     if not len(starts):
-        return keys, ids, ids, ids
+        return keys, ids, ids, ids, keys
     first = np.minimum.reduceat(ids, starts)
     leaders = np.repeat(first, np.diff(starts, append=len(keys)))
-    return keys[starts], first, leaders[leaders != ids], ids[leaders != ids]
+    others = leaders != ids
+    return keys[starts], first, leaders[others], ids[others], keys[others]
 
 
 def _entries(parts: int):
@@ -175,17 +193,16 @@ def _entries(parts: int):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in _slices(batches):
             texts = list(lines.values())
-            keys, places = (np.concatenate(x) for x in zip(segment_keys(texts), word_keys(texts)))
+            keys, places = line_keys(texts)
             ids = np.fromiter(lines, np.int64, len(lines))[places]
             # Of the lines that share a key only the first keeps it. The others meet it under a
             # key of its own, so that a very common segment is one entry for each slice.
-            keys, ids, leaders, others = _by_key(keys, ids)
-            stars = np.unique(np.stack([leaders, others], axis=1), axis=0)
+            keys, ids, leaders, others, shared = _by_key(keys, ids)
             cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
             filled = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
             rows = [filled, *([values[cuts[p]:cuts[p + 1]].tobytes() for p in filled] for values in (keys, ids))]
-            if len(stars):
-                rows = [rows[0] + [-1], rows[1] + [stars[:, 0].tobytes()], rows[2] + [stars[:, 1].tobytes()]]
+            if len(shared):
+                rows = [rows[0] + [-1], rows[1] + [shared.tobytes()], rows[2] + [leaders.tobytes() + others.tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
                                              names=["part", "keys", "ids"])
     return entries
@@ -194,14 +211,16 @@ def _entries(parts: int):
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from the first line of each key to the others; rows come sorted by part."""
     def linked(keys: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
-        _, _, leaders, others = _by_key(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(ids), np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(leaders), pa.array(others)], names=["leader", "id"])
+        return links(*_by_key(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(ids), np.int64))[2:])
+
+    def links(leaders: np.ndarray, others: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(leaders), pa.array(others), pa.array(shared.view(np.int64))], names=["leader", "id", "key"])
 
     part, keys, ids = None, [], []
     for batch in batches:
         for own, k, i in zip(*(c.to_pylist() for c in batch.columns)):
             if own == -1:
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(k, np.int64)), pa.array(np.frombuffer(i, np.int64))], names=["leader", "id"])
+                yield links(*np.frombuffer(i, np.int64).reshape(2, -1), np.frombuffer(k, np.uint64))
                 continue
             if own != part and keys:
                 yield linked(keys, ids)
@@ -269,7 +288,7 @@ def line_classes(texts: DataFrame) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (15 * chars // 40 + chars // 4) // ENTRIES_PER_PART)
     entries = texts.select("text").mapInArrow(_entries(parts), "part long, keys binary, ids binary")
     spread = F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))
-    stars = entries.repartition(parts, spread).sortWithinPartitions("part").mapInArrow(_stars, "leader long, id long")
+    stars = entries.repartition(parts, spread).sortWithinPartitions("part").mapInArrow(_stars, "leader long, id long, key long")
     return confirmed_classes(stars, lambda ids: texts.select("text").mapInArrow(_texts, "id long, item binary").join(ids, "id").dropDuplicates(["id"]), LineMatcher)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm import decontamination, fingerprints, language, language_model, line_dedup, near_duplicates, packing, page_text, personal_data, token_counts
 from botsieve.llm.byte_bpe import vocabulary_path
+from botsieve.llm.families import HELD, confirmed_classes
 
 SCHEMA = "doc_id long, text string, lang string, leaks string, score string, n_lines string, ids string"
 
@@ -124,3 +125,24 @@ def test_personal_data(spark):
            for r in personal_data.personal_data(table(spark, docs)).collect()}
     assert got == {1: [("email", 5, 22), ("email", 22, 28), ("ip", 32, 39)], 2: [("card", 5, 24)], 3: [("iban", 5, 32)], 4: [("ssn", 4, 15)], 5: [],
                    6: [("phone", 2, 19)]}
+
+
+def test_a_long_chain_of_unlike_items_is_compared_within_its_buckets(spark):
+    class AloneInBucket:
+        """Matches equal last digits; refuses to hold more items than a bucket of two has."""
+
+        def __init__(self, held):
+            assert len(held) <= 2
+            self._held = held
+
+        def near(self, item):
+            return range(len(self._held))
+
+        def confirm(self, place, item):
+            return self._held[place][-1:] == item[-1:]
+
+    n = HELD + 50
+    stars = spark.range(n).selectExpr("id leader", "id + 1 id", "id key").union(spark.createDataFrame([(0, 10, n), (10, 20, n)], "leader long, id long, key long"))
+    items = lambda ids: ids.selectExpr("id", "cast(cast(id as string) as binary) item")
+    got = {r["id"]: r["component"] for r in confirmed_classes(stars, items, AloneInBucket).collect()}
+    assert {i for i in got if got[i] == 0} == {0, 10, 20}

@@ -69,6 +69,18 @@ def test_lines_within_the_threshold_for_words_share_a_key():
             assert line_dedup.same_line(" ".join(a), " ".join(b)) and set(keys[places == 0]) & set(keys[places == 2])
 
 
+def test_lines_of_any_length_within_the_edits_share_a_key():
+    rng = random.Random(6)
+    for _ in range(2000):
+        a = " ".join(str(rng.randrange(10**rng.randint(1, 6))) for _ in range(rng.randint(40, 70)))
+        b = list(a)
+        for _ in range(line_dedup.EDITS):
+            at = rng.randrange(len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice(["", "a", " ", "\u6f22"])
+        keys, places = line_dedup.line_keys([a, "short", "".join(b).strip()])
+        assert set(keys[places == 0]) & set(keys[places == 2])
+
+
 def test_items_are_found_within_their_budget():
     rng = random.Random(3)
     item = "the quick brown fox jumps over the lazy dog and then it runs far away from here"
