@@ -215,3 +215,16 @@ def test_live_keys_equal_the_resolved_registry(spark, data_root):
     assert rows and all(not r["live"] or r["expires_at"] > latest - datetime.timedelta(seconds=600) for r in rows)
     for a, b in zip(rows, rows[1:]):
         assert a["key"] != b["key"] or b["written_at"] >= a["expires_at"]
+
+
+def test_arrival_detector_keeps_the_text_of_rejected_messages_only(spark, monkeypatch):
+    event = json.dumps({"unix_time": 5, "category_id": 1000, "ip": "10.0.0.1", "type": "view", "agent": "long text " * 50})
+    batch = spark.createDataFrame([("bot-logs", 0, n, datetime.datetime(2024, 3, 4), None, value.encode())
+                                   for n, value in enumerate([event, "no event", " ", ""])], SCHEMA)
+    kept, frame = [], type(batch)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    root = tempfile.mkdtemp(prefix="arrival-")
+    arrival.ArrivalDetector(root)(batch, 0)
+    assert {r["offset"]: r["value"] for r in kept[0].collect()} == {0: None, 1: "no event", 2: " ", 3: None}
+    assert {r["offset"]: r["value"] for r in spark.read.parquet(f"{root}/quarantine").collect()} == {1: "no event", 2: " "}
