@@ -40,16 +40,57 @@ def best_match(masks: dict[str, int], length: int, text: str, most: int) -> int:
     return best
 
 
+def _same_run(a: Sequence[str], i: int, b: Sequence[str], j: int) -> int:
+    """For how many places ``a`` from i on and ``b`` from j on are the same."""
+    most = min(len(a) - i, len(b) - j)
+    if most <= 0 or a[i] != b[j]:
+        return 0
+    run, step, longer = 1, 16, True
+    while step:
+        if run + step <= most and a[i + run:i + run + step] == b[j + run:j + run + step]:
+            run += step
+        else:
+            longer = False
+        step = 2 * step if longer else step // 2
+    return run
+
+
+#: Edits up to which following the diagonals is quicker than going through the whole text.
+FEW_EDITS = 8
+
+
 def distance_within(a: Sequence[str], b: Sequence[str], most: int) -> int:
     """Edit distance between two texts, or lists of words; ``most + 1`` if above ``most``.
 
-    The same steps as above on a band of ``2 * most + 1`` rows around the diagonal, which moves
-    down a row with each character of ``b``; so the numbers stay small however long the texts are.
+    Ukkonen's method: for each number of edits, how far along each diagonal of the distance
+    matrix they lead. Stretches that are the same are passed over in a few comparisons.
     """
     if len(a) < len(b):
         a, b = b, a
-    if len(a) - len(b) > most:
+    longer = len(a) - len(b)
+    if longer > most:
         return most + 1
+    # Diagonal d has a's place d + j beside b's place j; reach[d] is the j that was come to.
+    reach = {0: _same_run(a, 0, b, 0)}
+    for edits in range(min(most, FEW_EDITS) + 1):
+        if edits:
+            before, reach = reach, {}
+            for d in range(-edits, edits + 1):
+                j = max(before.get(d, -2) + 1, before.get(d - 1, -2), before.get(d + 1, -2) + 1)
+                j = min(j, len(b), len(a) - d)
+                if j >= max(0, -d):
+                    reach[d] = j + _same_run(a, d + j, b, j)
+        if reach.get(longer, -1) >= len(b):
+            return edits
+    return most + 1 if most <= FEW_EDITS else _distance_in_band(a, b, most)
+
+
+def _distance_in_band(a: Sequence[str], b: Sequence[str], most: int) -> int:
+    """The same for any number of edits; ``a`` is not the shorter one.
+
+    The same steps as in ``best_match`` on a band of ``2 * most + 1`` rows around the diagonal, which moves
+    down a row with each character of ``b``; so the numbers stay small however long the texts are.
+    """
     masks, full = letter_masks(a), (1 << 2 * most + 1) - 1
     # Bit r of column j is row j - most + r of the matrix. The score is that of the band's lowest
     # cell which is in the matrix. Above the first row nothing rises.

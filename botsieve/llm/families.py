@@ -29,25 +29,35 @@ def _links(items: DataFrame, asked: DataFrame, matcher: Callable[[list[bytes]],
     """Confirmed links (a, b). asked: (id, group, part, slice, passing, class)."""
 
     def confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows come sorted by group, held ones first. An item is compared with held ones of
-        # other classes only, and with no more of a class once it is linked to it.
-        group, held, match = None, [], None
+        # Rows come sorted by group, held ones first. Classes that a link joins are one from then
+        # on, and only items of different ones are compared: a group has fewer links than classes.
+        group, held, match, joined, apart = None, [], None, {}, None
+
+        def root(cls: int) -> int:
+            while (above := joined.get(cls, cls)) != cls:
+                joined[cls] = joined.get(above, above)
+                cls = above
+            return cls
+
         for batch in batches:
             found = []
             for own, passing, item, cls, data in zip(zip(batch["group"], batch["part"], batch["slice"]),
                                                      batch["passing"], batch["id"], batch["class"], batch["item"]):
                 if own != group:
-                    group, held = own, []
+                    group, held, joined = own, [], {}
                 if not passing:
                     held.append((item, cls, data))
-                    match = None
+                    match = apart = None
+                    continue
+                if apart is None:
+                    apart = {root(x[1]) for x in held}
+                if apart <= {root(cls)}:
                     continue
-                if held and match is None:
+                if match is None:
                     match = matcher([x[2] for x in held])
-                linked = {cls}
-                for i in match.near(data) if held else ():
-                    if held[i][1] not in linked and match.confirm(i, data):
-                        linked.add(held[i][1])
+                for i in match.near(data):
+                    if (other := root(held[i][1])) != (mine := root(cls)) and match.confirm(i, data):
+                        joined[other], apart = mine, None
                         found.append((held[i][0], item))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 

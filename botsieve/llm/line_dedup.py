@@ -237,7 +237,8 @@ def _letter_counts(line: str) -> np.ndarray:
 
 
 def _word_counts(line: str) -> np.ndarray:
-    return np.bincount([xxhash.xxh3_64_intdigest(w) & 63 for w in words_of(line)], minlength=64)
+    words = words_of(line)
+    return np.bincount(np.fromiter(map(hash, words), np.int64, len(words)) & 63, minlength=64)
 
 
 class LineMatcher:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm import decontamination, fingerprints, language, language_model, line_dedup, near_duplicates, packing, page_text, personal_data, token_counts
 from botsieve.llm.byte_bpe import vocabulary_path
-from botsieve.llm.families import HELD, confirmed_classes
+from botsieve.llm.families import HELD, _links, confirmed_classes
 
 SCHEMA = "doc_id long, text string, lang string, leaks string, score string, n_lines string, ids string"
 
@@ -146,3 +146,21 @@ def test_a_long_chain_of_unlike_items_is_compared_within_its_buckets(spark):
     items = lambda ids: ids.selectExpr("id", "cast(cast(id as string) as binary) item")
     got = {r["id"]: r["component"] for r in confirmed_classes(stars, items, AloneInBucket).collect()}
     assert {i for i in got if got[i] == 0} == {0, 10, 20}
+
+
+def test_a_group_has_fewer_links_than_classes(spark):
+    class Alike:
+        """Matches everything."""
+
+        def __init__(self, held):
+            self._held = held
+
+        def near(self, item):
+            return range(len(self._held))
+
+        def confirm(self, place, item):
+            return True
+
+    items = spark.range(100).selectExpr("id", "cast(cast(id as string) as binary) item")
+    asked = spark.range(100).selectExpr("id", "0L group", "0L part", "0L slice", "id >= 30 passing", "id class")
+    assert _links(items, asked, Alike).count() == 99
