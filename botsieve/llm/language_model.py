@@ -6,17 +6,19 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.llm.shingles import mix
 from botsieve.session import shared_dir
 
-#: Words with at least this share of the corpus are told apart, so there are 100,000 at most. All
-#: rarer ones count as one unknown word.
+#: Words with at least this share of the corpus are known to every task, so there are 100,000 at most.
+#: Rarer ones are counted by the tasks that they are dealt to.
 WORD_SHARE = 1e-5
 #: Word pairs with at least this share may be too many for one task. Both their words have it too.
 COMMON_SHARE = 1 / 2048
@@ -24,14 +26,15 @@ COMMON_SHARE = 1 / 2048
 BACKOFF = 0.4
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
-#: Word pairs that one task brings together.
+#: Words of the corpus for each task that brings pairs, rare words or sums together.
 PAIRS_PER_PART = 3_000_000
-START, UNKNOWN = 0, 1
+#: What stands before the first word of a text, and after the last one.
+START, END = 0, -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Known words from the most frequent on, numbered from 2; counts by number, start and unknown included."""
+    """Frequent words from the most frequent on, numbered from 1; counts by number, that of texts with words first."""
 
     words: list[str]
     counts: np.ndarray
@@ -39,24 +42,58 @@ class Vocabulary:
 
     @cached_property
     def numbers(self) -> dict[str, int]:
-        return {w: i for i, w in enumerate(self.words, 2)}
+        return {w: i for i, w in enumerate(self.words, 1)}
 
     @property
     def common(self) -> int:
-        """Numbers below this one are common; at most 2,050."""
-        return 2 + int((self.counts[2:] >= COMMON_SHARE * self.total).sum())
+        """Numbers below this one are common; at most 2,049."""
+        return 1 + int((self.counts[1:] >= COMMON_SHARE * self.total).sum())
 
-    def pairs(self, text: str | None) -> np.ndarray:
-        """Each word of a text with the word, or start, before it, as one number."""
+    def codes(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's words; a rare word has its hash, which is above all numbers."""
         words = (text or "").lower().split()
-        own = np.fromiter(map(self.numbers.get, words, [UNKNOWN] * len(words)), np.int64, len(words))
-        return np.concatenate([[START], own[:-1]])[:len(own)] * len(self.counts) + own
+        codes = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        for i in np.flatnonzero(codes < 0).tolist():
+            codes[i] = xxhash.xxh3_64_intdigest(words[i]) >> 2 | 1 << 62
+        return codes
+
+    def triples(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """How many words each text has; then for all words what stands before them, they themselves, what stands after them."""
+        codes = [self.codes(text) for text in texts]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        words = np.concatenate([np.empty(0, np.int64), *codes])
+        ends = np.cumsum(sizes)[sizes > 0]
+        before, after = np.roll(words, 1), np.roll(words, -1)
+        before[ends - sizes[sizes > 0]], after[ends - 1] = START, END
+        return sizes, before, words, after
+
+    def backoff(self, counts: np.ndarray) -> np.ndarray:
+        """Log scores of words with these counts if no other document has the pair."""
+        return np.log(BACKOFF * counts / self.total)
 
     def scores(self, pairs: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-        """Log scores of word pairs that other documents have so many times."""
+        """Log scores of pairs of frequent words that other documents have so many times."""
         before, word = np.divmod(pairs, len(self.counts))
-        known = np.log(np.maximum(elsewhere, 1) / self.counts[before])
-        return np.where(elsewhere > 0, known, np.log(BACKOFF * self.counts[word] / self.total))
+        return np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1) / self.counts[before]), self.backoff(self.counts[word]))
+
+    def rare_scores(self, docs: np.ndarray, words: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(document, log score) of rare words, given all places where they occur, and of frequent words after them.
+
+        If two rare words meet, the count of the first one is known where its own places are. So
+        the second one's score is made of two sums, one from the places of each.
+        """
+        _, at, counts = np.unique(words, return_inverse=True, return_counts=True)
+        counts = counts[at]
+        own, n, elsewhere = _elsewhere(docs, _hashed(before, words))
+        context = np.where(before[own] < len(self.counts), self.counts[np.where(before[own] < len(self.counts), before[own], 0)], 1)
+        scores = n * np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1) / context), self.backoff(counts[own]))
+        followed = np.flatnonzero(after != END)
+        next_, m, elsewhere = _elsewhere(docs[followed], _hashed(words[followed], after[followed]))
+        next_ = followed[next_]
+        frequent = after[next_] < len(self.counts)
+        known = np.where(frequent, np.log(np.maximum(elsewhere, 1)), 0) - np.log(counts[next_])
+        unknown = np.where(frequent, self.backoff(self.counts[np.where(frequent, after[next_], 0)]), 0)
+        return np.concatenate([docs[own], docs[next_]]), np.concatenate([scores, m * np.where(elsewhere > 0, known, unknown)])
 
 
 def learn_vocabulary(docs: DataFrame) -> Vocabulary:
@@ -81,8 +118,7 @@ def learn_vocabulary(docs: DataFrame) -> Vocabulary:
     known = counts.where((F.col("n") >= WORD_SHARE * total) | (F.col("word") == "")).orderBy(F.desc("n"), "word").collect()
     texts = sum(r.n for r in known if not r.word)
     known = [r for r in known if r.word]
-    unknown = total - sum(r.n for r in known)
-    return Vocabulary([r.word for r in known], np.array([texts, unknown, *(r.n for r in known)], np.int64), total)
+    return Vocabulary([r.word for r in known], np.array([texts, *(r.n for r in known)], np.int64), total)
 
 
 def _packed(part: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[list[bytes]]]:
@@ -93,19 +129,29 @@ def _packed(part: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[lis
     return parts.tolist(), [[c[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])] for c in columns]
 
 
-def _own_counts(docs: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (document, pair) in order of pair, then document, and how often each occurs."""
+def _hashed(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of words."""
+    return mix(mix(before.astype(np.uint64)) + words.astype(np.uint64))
+
+
+def _part_of(values: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(values.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _elsewhere(docs: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct (document, pair): a place where it stands, how often it occurs, how often other documents have the pair."""
     order = np.lexsort((docs, pairs))
     docs, pairs = docs[order], pairs[order]
-    new = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (pairs[1:] != pairs[:-1])])[:len(docs)])
-    return docs[new], pairs[new], np.diff(new, append=len(docs))
+    other = np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(docs)]
+    new = np.flatnonzero(other | np.concatenate([[True], docs[1:] != docs[:-1]])[:len(docs)])
+    n, group = np.diff(new, append=len(docs)), np.cumsum(other)[new]
+    return order[new], n, np.bincount(group, n).astype(np.int64)[group] - n
 
 
-def _sums(docs: np.ndarray, scores: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Summed scores and word counts of each document."""
+def _sums(docs: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct documents and the sum of each one's scores."""
     ids, at = np.unique(docs, return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(at, scores * n, len(ids))),
-                                       pa.array(np.bincount(at, n, len(ids)).astype(np.int64))], names=["doc_id", "log_score", "n_words"])
+    return ids, np.bincount(at, scores, len(ids))
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -118,10 +164,11 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     logarithms; the mean is null for texts without words. Rows that repeat an id are one
     document, and so are rows without one.
 
-    Pairs are dealt by their hash, packed into arrays, to tasks that count each pair, score it
-    for every document that has it, and return a sum for each document. Pairs of common words
-    are counted first and scored where the documents are read, so no pair that is left to deal
-    has more than 1 in 2,048 of all words.
+    Pairs of frequent words are dealt by their hash, packed into arrays, to tasks that count each
+    pair and score it for every document that has it. Rare words are dealt with their neighbours,
+    so that their own counts are found in the same place. Pairs of common words are counted first
+    and scored where the documents are read, so nothing that is left to deal has more than 1 in
+    2,048 of all words. The sums for each document are packed and dealt in the same way.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -130,19 +177,15 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     vocabulary = learn_vocabulary(docs)
     size, common = len(vocabulary.counts), vocabulary.common
     shared = spark.sparkContext.broadcast(vocabulary)
-    # As few parts as memory allows, since each returns a sum for every document that it has pairs of.
+    # As few parts as memory allows, since each returns a sum for every document that it has words of.
     parts = 1 + vocabulary.total // PAIRS_PER_PART
 
-    def is_common(pairs: np.ndarray) -> np.ndarray:
-        return (pairs // size < common) & (pairs % size < common)
-
     def common_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(common * common, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                pairs = shared.value.pairs(text)
-                pairs = pairs[is_common(pairs)]
-                np.add.at(counts, pairs // size * common + pairs % size, 1)
+            _, before, words, _ = shared.value.triples(batch.column(0).to_pylist())
+            here = (before < common) & (words < common)
+            counts += np.bincount(before[here] * common + words[here], minlength=len(counts))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["pair", "n"])
 
@@ -151,51 +194,70 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         table[pair] = n
     shared_table = spark.sparkContext.broadcast(table)
 
+    def rows(first: int, part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        numbers, packed = _packed(part, *columns)
+        packed += [[None] * len(numbers)] * (4 - len(packed))
+        return pa.RecordBatch.from_arrays([pa.array([first + p for p in numbers], pa.int64()), *(pa.array(c, pa.binary()) for c in packed)],
+                                          names=["part", "ids", "a", "b", "c"])
+
+    # Parts from 0 on have pairs of frequent words, the next ones rare words, the last ones sums.
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            pairs = [shared.value.pairs(text) for text in batch.column(1).to_pylist()]
-            own = np.repeat(ids, [len(p) for p in pairs])
-            pairs = np.concatenate([np.empty(0, np.int64), *pairs])
-            here = is_common(pairs)
-            at, pair, n = _own_counts(own[here], pairs[here])
-            scores = shared.value.scores(pair, shared_table.value[pair // size * common + pair % size] - n)
+            sizes, before, words, after = shared.value.triples(batch.column(1).to_pylist())
+            own = np.repeat(ids, sizes)
+            here = (before < common) & (words < common)
+            pairs = before[here] * size + words[here]
+            at, n, _ = _elsewhere(own[here], pairs)
+            known = shared.value.scores(pairs[at], shared_table.value[before[here][at] * common + words[here][at]] - n)
             # Every document has a sum, if only of nothing.
-            known = _sums(np.concatenate([ids, at]), np.concatenate([np.zeros(len(ids)), scores]), np.concatenate([np.zeros(len(ids), np.int64), n]))
-            own, pairs = own[~here], pairs[~here]
-            numbers, (ids, pairs) = _packed((mix(pairs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64), own, pairs)
-            yield pa.RecordBatch.from_arrays([pa.array([*numbers, -1 - int(known.column(0)[0].as_py() % parts)], pa.int64()),
-                                              pa.array([*ids, known.column(0).to_numpy().tobytes()], pa.binary()),
-                                              pa.array([*pairs, known.column(1).to_numpy().tobytes()], pa.binary()),
-                                              pa.array([*[None] * len(ids), known.column(2).to_numpy().tobytes()], pa.binary())],
-                                             names=["part", "ids", "pairs", "words"])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found, sums = _sums(np.concatenate([ids, own[here][at]]), np.concatenate([np.zeros(len(ids)), n * known]))
+            yield rows(2 * parts, _part_of(found, parts), found, sums, _sums(ids, sizes)[1].astype(np.int64))
+            dealt = (before < size) & (words < size) & ~here
+            pairs = before[dealt] * size + words[dealt]
+            yield rows(0, _part_of(pairs, parts), own[dealt], pairs)
+            rare = words >= size
+            yield rows(parts, _part_of(words[rare], parts), own[rare], words[rare], before[rare], after[rare])
+
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list[bytes]]]]:
+        """The packed columns of each part; rows come sorted by part."""
         part, held = None, []
-
-        def counted() -> pa.RecordBatch:
-            docs, pairs, n = _own_counts(*(np.frombuffer(b"".join(c), np.int64) for c in zip(*held)))
-            new = np.concatenate([[True], pairs[1:] != pairs[:-1]])
-            all_ = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1]
-            return _sums(docs, shared.value.scores(pairs, all_ - n), n)
-
         for batch in batches:
-            for own, ids, pairs, words in zip(*(c.to_pylist() for c in batch.columns)):
-                if own < 0:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(pairs, np.float64)),
-                                                      pa.array(np.frombuffer(words, np.int64))], names=["doc_id", "log_score", "n_words"])
-                    continue
+            for own, *columns in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != part and held:
-                    yield counted()
+                    yield part, list(zip(*held))
                     held = []
                 part = own
-                held.append((ids, pairs))
+                held.append(columns)
         if held:
-            yield counted()
+            yield part, list(zip(*held))
+
+    def joined(column: tuple[bytes, ...], kind: type = np.int64) -> np.ndarray:
+        return np.frombuffer(b"".join(column), kind)
 
-    return (docs.mapInArrow(dealt, "part long, ids binary, pairs binary, words binary")
-            .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(scored, "doc_id long, log_score double, n_words long")
-            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, (ids, *columns) in by_part(batches):
+            if part < parts:
+                ids, pairs = joined(ids), joined(columns[0])
+                at, n, elsewhere = _elsewhere(ids, pairs)
+                found, sums = _sums(ids[at], n * shared.value.scores(pairs[at], elsewhere))
+            elif part >= 2 * parts:
+                yield rows(part, np.zeros(len(joined(ids)), np.int64), joined(ids), *map(joined, columns[:2]))
+                continue
+            else:
+                found, sums = _sums(*shared.value.rare_scores(joined(ids), *map(joined, columns)))
+            yield rows(2 * parts, _part_of(found, parts), found, sums)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (ids, sums, words, _) in by_part(batches):
+            counted = [(i, w) for i, w in zip(ids, words) if w is not None]
+            found, scores = _sums(joined(ids), joined(sums, np.float64))
+            n = _sums(joined([i for i, _ in counted]), joined([w for _, w in counted]))[1].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(scores)], names=["doc_id", "n_words", "log_score"])
+
+    packed = "part long, ids binary, a binary, b binary, c binary"
+    sums = docs.mapInArrow(dealt, packed).repartition(2 * parts, "part").sortWithinPartitions("part").mapInArrow(scored, packed)
+    return (sums.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(summed, "doc_id long, n_words long, log_score double")
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
             .withColumn("doc_id", F.when(F.col("doc_id") != missing, F.col("doc_id"))))
 

@@ -1,8 +1,10 @@
 """The corpus operators on small built tables, odd rows included."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +81,26 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert all(got[i]["n_shingles"] == len(sets[i]) for i in ids) and got[None]["kept"]
 
 
+def test_every_word_counts_in_backoff_scores(spark, monkeypatch):
+    # So few words are frequent, and so many tasks share the rest, that a small corpus has all cases.
+    monkeypatch.setattr(language_model, "WORD_SHARE", 0.02)
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0.05)
+    monkeypatch.setattr(language_model, "PAIRS_PER_PART", 500)
+    rng = random.Random(4)
+    docs = {i: [f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(40))] for i in range(80)}
+    count = lambda lists: Counter(x for own in lists for x in own)
+    pairs = {i: list(zip(["", *own], own)) for i, own in docs.items()}
+    words, all_pairs = count(docs.values()), count(pairs.values())
+    total, words[""] = sum(words.values()), sum(map(bool, docs.values()))
+
+    def score(i):
+        own = Counter(pairs[i])
+        return sum(math.log((all_pairs[a, b] - own[a, b]) / words[a] if all_pairs[a, b] > own[a, b] else 0.4 * words[b] / total) for a, b in pairs[i])
+
+    got = {r["doc_id"]: (r["n_words"], r["log_score"]) for r in language_model.backoff_scores(table(spark, [(i, " ".join(w), "en") for i, w in docs.items()])).collect()}
+    assert got == {i: (len(w), pytest.approx(score(i))) for i, w in docs.items()}
+
+
 def test_lines_that_stand_earlier_go(spark):
     line = "this line is long enough to count as a line of its own, number 1"
     docs = [(2, f"a\n{line}\nb", "en"), (1, f"{line}!\nend", "en"), (3, f"{line[:-1]}23\n{line} and a lot more text", "en"), (4, "a", "en")]
