@@ -14,7 +14,7 @@ each key's history. It is computed in two distributed steps:
 2. The accepted writes of a key are the chain first -> next -> next ...; it is found by
    pointer doubling (list ranking): ``log2(longest chain)`` rounds of joins on the unique
    write id, each round checkpointed to cut the lineage. No key is ever gathered in one
-   place and the work is O(n log n) whatever the key distribution.
+   place and the work is O(n log n) at most, whatever the key distribution.
 
 Last wins (every write overwrites and restarts the TTL) is a plain per-key maximum.
 """
@@ -96,18 +96,19 @@ def first_wins_accepted(writes: DataFrame) -> DataFrame:
         F.min(F.struct("written_at", "write_id")).alias("f")).select(
         F.col("f.write_id").alias("write_id"))
     rounds = max(1, math.ceil(math.log2(longest_chain(writes) + 1)))
-    jumps = [nxt.select("write_id", F.col("next_id").alias("to"))]
-    for _ in range(rounds - 1):
-        j = jumps[-1]
-        a, b = j.alias("a"), j.alias("b")
-        doubled = a.join(b, F.col("a.to") == F.col("b.write_id"), "left") \
-            .select(F.col("a.write_id").alias("write_id"), F.col("b.to").alias("to"))
-        jumps.append(_checkpointed(doubled))
-    # reached after round k holds chain positions 0 .. 2^k - 1 of every key.
+    # Jumps that lead nowhere are left out, so each table is smaller than the one before.
+    jumps = [nxt.select("write_id", F.col("next_id").alias("to")).where("to is not null")]
+    while len(jumps) < rounds:
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        doubled = _checkpointed(a.join(b, F.col("a.to") == F.col("b.write_id"))
+                                .select(F.col("a.write_id").alias("write_id"), F.col("b.to").alias("to")))
+        if doubled.isEmpty():
+            break
+        jumps.append(doubled)
+    # From the longest jumps on: after those of length 2^k, every 2^k-th position of each chain is reached.
     reached = _checkpointed(firsts)
-    for j in jumps:
-        step = reached.join(j, "write_id").where(F.col("to").isNotNull()) \
-            .select(F.col("to").alias("write_id"))
+    for j in reversed(jumps):
+        step = reached.join(j, "write_id").select(F.col("to").alias("write_id"))
         # Chains never revisit a write, so the new positions are disjoint from the old.
         reached = _checkpointed(reached.unionByName(step))
     return reached

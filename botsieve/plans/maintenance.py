@@ -92,6 +92,11 @@ def apply_registry_writes(spark: SparkSession, writes: DataFrame, state_dir: str
     so re-applying a day changes nothing. Each application writes a new state version;
     entries expired at the newest write time are dropped.
     """
+    return resolve_into_state(spark, writes, state_dir)[0]
+
+
+def resolve_into_state(spark: SparkSession, writes: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The state after ``apply_registry_writes``, and what became of each write that was new or still held (``resolve_first_wins``)."""
     shared_dir(spark)
     version = _latest_version(spark, state_dir)
     if version is None:
@@ -110,7 +115,7 @@ def apply_registry_writes(spark: SparkSession, writes: DataFrame, state_dir: str
     top = fresh.agg(F.max(F.struct(F.unix_micros("written_at").alias("t"),
                                    F.col("write_id").alias("id"))).alias("m")).first()["m"]
     if top is None:
-        return state
+        return state, reg.resolve_first_wins(fresh)
     carried = state.select("write_id", "key", "value", "written_at",
                            (F.unix_seconds("expires_at") - F.unix_seconds("written_at"))
                            .alias("ttl_s"))
@@ -124,7 +129,7 @@ def apply_registry_writes(spark: SparkSession, writes: DataFrame, state_dir: str
         [(new_version, int(top["t"]), int(top["id"]))],
         T.StructType([T.StructField(n, T.LongType()) for n in ("version", "mark_us", "mark_id")]))
     progress.write.mode("append").parquet(f"{state_dir}/progress")
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/state/version={new_version}")
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/state/version={new_version}"), resolved
 
 
 def apply_registry_by_day(spark: SparkSession, writes: DataFrame, state_dir: str) -> DataFrame:

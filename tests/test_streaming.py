@@ -208,13 +208,18 @@ def test_arrival_sets_do_not_depend_on_the_batches(spark, data_root):
     assert 0 < early < detector.sets(spark).count() and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
-def test_live_keys_equal_the_resolved_registry(spark, data_root):
+def test_live_keys_equal_the_resolved_registry(spark, data_root, monkeypatch):
+    from botsieve.operators import registry
     from botsieve.streaming import jobs
+    resolve, calls = registry.first_wins_accepted, []
+    monkeypatch.setattr(registry, "first_wins_accepted", lambda writes: calls.append(1) or resolve(writes))
     rows = jobs.live_bot_keys(spark, f"{data_root}/sf0.001").orderBy("key", "written_at").collect()
     latest = max(r["written_at"] for r in rows)
     assert rows and all(not r["live"] or r["expires_at"] > latest - datetime.timedelta(seconds=600) for r in rows)
     for a, b in zip(rows, rows[1:]):
         assert a["key"] != b["key"] or b["written_at"] >= a["expires_at"]
+    # The stored state and the accepted writes come from one pass over the log.
+    assert len(calls) == 1
 
 
 def test_arrival_detector_keeps_the_text_of_rejected_messages_only(spark, monkeypatch):
