@@ -208,6 +208,21 @@ def test_arrival_sets_do_not_depend_on_the_batches(spark, data_root):
     assert 0 < early < detector.sets(spark).count() and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
+def test_members_of_a_long_life_are_spread_over_tasks(spark):
+    writes = spark.range(2000).selectExpr("'bots' set_name", "cast(id as string) member", "timestamp_seconds(id div 20) written_at", "600L ttl_s")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        tasks = [r["count"] for r in sets.life_members(writes).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(tasks) == 2000 and max(tasks) < 1000
+
+
 def test_live_keys_equal_the_resolved_registry(spark, data_root, monkeypatch):
     from botsieve.operators import registry
     from botsieve.streaming import jobs
