@@ -304,24 +304,35 @@ def bot_registry(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- profiles
 
+#: Messages whose counts one task of ``custom_rules`` holds in memory.
+MESSAGES_PER_TASK = 250_000
+
+
 def custom_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bot detection once per named profile, reporting which enabled rules fired.
 
     Events are counted once per address, category and window of the greatest length that
     divides all profiles' window lengths; only these counts are then expanded to each
     length. So one scan serves every profile, and the driver sees window lengths alone.
+
+    Nearly every event has a count of its own, so the number of tasks follows that of the
+    messages, which the files' footers tell, and a task needs no more memory on larger topics.
     """
     profiles = tables.detector_profiles(spark, base_dir)
     lengths = sorted({int(r[0]) for r in profiles.select("window_s").distinct().collect()})
     if not lengths:
         return spark.createDataFrame([], _CUSTOM_RULES_SCHEMA)
+    tasks = max(spark.sparkContext.defaultParallelism, tables.log_messages(spark, base_dir).count() // MESSAGES_PER_TASK)
     micros = F.unix_micros("event_time")
-    counted = _events(spark, base_dir, NO_POSITION).groupBy(
-        "ip", "category_id", (micros - F.pmod(micros, F.lit(math.gcd(*lengths) * 1_000_000))).alias("at_us")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(ev.is_click()).alias("clicks"))
+    at = micros - F.pmod(micros, F.lit(math.gcd(*lengths) * 1_000_000))
+    counted = _events(spark, base_dir, NO_POSITION) \
+        .select("ip", "category_id", at.alias("at_us"), ev.is_click().alias("click")) \
+        .repartition(tasks, "ip", "at_us").groupBy("ip", "category_id", "at_us").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("click").alias("clicks"))
     size = F.col("window_s") * F.lit(1_000_000)
     stats = counted.withColumn("window_s", F.explode(F.array(*[F.lit(n).cast("bigint") for n in lengths]))) \
-        .groupBy("window_s", "ip", (F.col("at_us") - F.pmod("at_us", size)).alias("start_us")).agg(
+        .withColumn("start_us", F.col("at_us") - F.pmod("at_us", size)) \
+        .repartition(tasks, "window_s", "ip", "start_us").groupBy("window_s", "ip", "start_us").agg(
             F.sum("n").alias("event_count"), F.sum("clicks").alias("click_count"),
             F.countDistinct("category_id").alias("category_count"))
     stats = stats.withColumn("view_count", F.col("event_count") - F.col("click_count"))
