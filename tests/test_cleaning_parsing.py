@@ -231,3 +231,31 @@ def test_text_that_forges_the_end_of_the_value_is_rejected(spark):
     texts = [EVENT, EVENT + ',"\\u001f"] trailing rubbish', EVENT + ",1] x"]
     df = parsing.with_event_fields(spark.createDataFrame([(t,) for t in texts], "text string"))
     assert [r["status"] for r in df.select("status").collect()] == ["valid", "invalid", "invalid"]
+
+
+# Made-up messages near the edge of what the pattern for plain events takes.
+PLAIN_CASES = [
+    (EVENT, True), (" \r\n" + EVENT.replace(", ", " ,\t") + "\n", True),
+    ('{"type":"ip ","ip":"","category_id":-0,"unix_time":-999999999999999999}', True),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a: 7, }", "type": "é\U0001f600"}', True),
+    ('{"unix_time": 1, "category_id": 2, "ip": "type", "type": "ip"}', False),
+    ('{"unix_time": 1234567890123456789, "category_id": 2, "ip": "a", "type": "b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "\\u0061", "type": "\\"b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "' + "a" * 300 + '", "type": "b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a", "type": "b", "type": "b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a", "ip": "b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a" "type": "b"}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a", "type": "b",}', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a", "type": "b"', False),
+    ('{"unix_time": 1, "category_id": 2, "ip": "a\tb", "type": "b"}', False),
+]
+
+
+def test_plain_events_are_read_without_json(spark, monkeypatch):
+    texts = [text for text, _ in PLAIN_CASES + PARSE_CASES]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string")
+    plain = dict(df.select("i", F.col("text").rlike(parsing.PLAIN_EVENT)).collect())
+    assert [plain[i] for i in range(len(PLAIN_CASES))] == [want for _, want in PLAIN_CASES]
+    quick = parsing.with_event_fields(df).orderBy("i").collect()
+    monkeypatch.setattr(parsing, "PLAIN_EVENT", r"\A\b\B")  # matches nothing, so that all texts are read as JSON
+    assert quick == parsing.with_event_fields(df).orderBy("i").collect()
