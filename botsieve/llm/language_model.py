@@ -6,10 +6,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ COMMON_SHARE = 1 / 2048
 BACKOFF = 0.4
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 500_000
+#: Bytes of text that a task turns into numbers at a time, besides one text that may be of any length.
+SLICE_BYTES = 4_000_000
 #: Words of the corpus for each task that brings pairs, rare words or sums together.
 PAIRS_PER_PART = 3_000_000
 #: What stands before the first word of a text, and after the last one.
@@ -121,6 +124,15 @@ def learn_vocabulary(docs: DataFrame) -> Vocabulary:
     return Vocabulary([r.word for r in known], np.array([texts, *(r.n for r in known)], np.int64), total)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of so much text as memory allows, however long the texts are."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(ends)]):
+            yield batch.slice(start, end - start)
+
+
 def _packed(part: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[list[bytes]]]:
     """The columns' values by part, as bytes."""
     order = np.argsort(part, kind="stable")
@@ -182,7 +194,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     def common_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(common * common, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             _, before, words, _ = shared.value.triples(batch.column(0).to_pylist())
             here = (before < common) & (words < common)
             counts += np.bincount(before[here] * common + words[here], minlength=len(counts))
@@ -202,7 +214,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     # Parts from 0 on have pairs of frequent words, the next ones rare words, the last ones sums.
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             sizes, before, words, after = shared.value.triples(batch.column(1).to_pylist())
             own = np.repeat(ids, sizes)
@@ -219,33 +231,42 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
             rare = words >= size
             yield rows(parts, _part_of(words[rare], parts), own[rare], words[rare], before[rare], after[rare])
 
-    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list[bytes]]]]:
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[pa.Buffer | None, ...]]]]:
         """The packed columns of each part; rows come sorted by part."""
         part, held = None, []
+
+        def taken() -> list[tuple[pa.Buffer | None, ...]]:
+            # Nothing of a part stays here once it is handed on.
+            columns = list(zip(*held))
+            held.clear()
+            return columns
+
         for batch in batches:
-            for own, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            for own, *columns in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 if own != part and held:
-                    yield part, list(zip(*held))
-                    held = []
+                    yield part, taken()
                 part = own
-                held.append(columns)
+                held.append([c.as_buffer() for c in columns])
         if held:
-            yield part, list(zip(*held))
+            yield part, taken()
 
-    def joined(column: tuple[bytes, ...], kind: type = np.int64) -> np.ndarray:
+    def joined(column: tuple[pa.Buffer, ...], kind: type = np.int64) -> np.ndarray:
         return np.frombuffer(b"".join(column), kind)
 
+    def sums_of(part: int, ids: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if part >= parts:
+            return _sums(*shared.value.rare_scores(ids, *columns))
+        at, n, elsewhere = _elsewhere(ids, *columns)
+        return _sums(ids[at], n * shared.value.scores(columns[0][at], elsewhere))
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (ids, *columns) in by_part(batches):
-            if part < parts:
-                ids, pairs = joined(ids), joined(columns[0])
-                at, n, elsewhere = _elsewhere(ids, pairs)
-                found, sums = _sums(ids[at], n * shared.value.scores(pairs[at], elsewhere))
-            elif part >= 2 * parts:
-                yield rows(part, np.zeros(len(joined(ids)), np.int64), joined(ids), *map(joined, columns[:2]))
+        for part, columns in by_part(batches):
+            columns = [joined(c) for c in columns if c[0] is not None]
+            if part >= 2 * parts:
+                yield rows(part, np.zeros(len(columns[0]), np.int64), *columns)
                 continue
-            else:
-                found, sums = _sums(*shared.value.rare_scores(joined(ids), *map(joined, columns)))
+            found, sums = sums_of(part, *columns)
+            del columns
             yield rows(2 * parts, _part_of(found, parts), found, sums)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

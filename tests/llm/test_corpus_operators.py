@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,16 @@ def test_every_word_counts_in_backoff_scores(spark, monkeypatch):
     assert got == {i: (len(w), pytest.approx(score(i))) for i, w in docs.items()}
 
 
+def test_texts_are_counted_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 100)
+    texts = [None, "", *("word " * n for n in (3, 19, 1, 0, 90, 2)), None, *["four letter"] * 50]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.string())})
+    slices = list(language_model.text_slices([batch, batch.slice(0, 0)]))
+    assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+    # Texts are not divided, so the first one of a slice comes on top of its size.
+    assert all(sum(len(t or "") for t in s.column("text").to_pylist()[1:]) <= 100 for s in slices)
+
+
 def test_lines_that_stand_earlier_go(spark):
     line = "this line is long enough to count as a line of its own, number 1"
     docs = [(2, f"a\n{line}\nb", "en"), (1, f"{line}!\nend", "en"), (3, f"{line[:-1]}23\n{line} and a lot more text", "en"), (4, "a", "en")]
