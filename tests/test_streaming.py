@@ -9,6 +9,7 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from botsieve.operators import events as ev
 from botsieve.operators import sets
 from botsieve.settings import DEFAULT
 from botsieve.sources.topic import stored_records_stream
@@ -119,6 +120,16 @@ def test_monitor_prints_untruncated(capsys):
     assert long_ip in capsys.readouterr().out
 
 
+def test_quarantine_parses_no_plain_events(spark):
+    """Made-up messages: two plain events, a valid one with another member, and five that are no events."""
+    event = b'{"unix_time": 5, "category_id": 1000, "ip": "10.0.0.1", "type": "view"}'
+    values = [event, b" " + event, event[:-1] + b', "more": 1}', event + b",", event[:-1], b" ", b"\xff", b"[]", b"", None]
+    rows = [("bot-logs", 0, n, datetime.datetime(2024, 3, 4), None, v) for n, v in enumerate(values)]
+    messages = ev.without_plain_events(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r["offset"] for r in messages.collect()) == list(range(2, 10))
+    assert sorted(r["offset"] for r in ev.rejected_messages(messages).collect()) == [3, 4, 5, 6, 7]
+
+
 def test_processing_time_trigger(spark, data_root):
     root = tempfile.mkdtemp(prefix="cadence-")
     src = stored_records_stream(spark, f"{data_root}/sf0.001/log_messages.parquet")
